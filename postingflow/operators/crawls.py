@@ -87,6 +87,54 @@ def merge_current(current: DataFrame, latest: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
+def merge_current_incremental(base: DataFrame, latest: DataFrame) -> DataFrame:
+    """One step of a continuous merge, keeping what later steps need.
+
+    ``base`` carries ``_known`` (url came from the initial table), ``_lp``
+    and ``_lo`` (partition and offset of the crawl the row holds, null while
+    it holds the initial row). An initial row is replaced by a crawl with a
+    strictly later ts, as in ``merge_current``; a crawl-held row by a crawl
+    later in (ts, partition, offset) order. ``first_seen`` of urls new to
+    the initial table is the least crawl time seen so far.
+    """
+    new = latest.select(
+        F.col("url_key").alias("url"),
+        *[F.col(c).alias(f"_n_{c}") for c in CURRENT_FIELDS],
+        F.col("first_ts").alias("_n_first"),
+        F.col("last_ts").alias("_n_last"),
+        F.col("last_partition").alias("_n_lp"),
+        F.col("last_offset").alias("_n_lo"),
+    )
+    j = base.join(new, "url", "full_outer")
+    in_base = F.col("_known").isNotNull()
+    holds_crawl = F.col("_lp").isNotNull()
+    later = (F.col("_n_last") > F.col("last_seen")) | (
+        (F.col("_n_last") == F.col("last_seen"))
+        & (
+            (F.col("_n_lp") > F.col("_lp"))
+            | ((F.col("_n_lp") == F.col("_lp")) & (F.col("_n_lo") > F.col("_lo")))
+        )
+    )
+    has_new = F.col("_n_last").isNotNull()
+    take_new = has_new & (~in_base | F.when(holds_crawl, later).otherwise(F.col("_n_last") > F.col("last_seen")))
+    out = [F.col("url")]
+    for c in CURRENT_FIELDS:
+        out.append(F.when(take_new, F.col(f"_n_{c}")).otherwise(F.col(c)).alias(c))
+    first = (
+        F.when(~in_base, F.col("_n_first"))
+        .when(F.col("_known"), F.col("first_seen"))
+        .otherwise(F.least(F.col("first_seen"), F.col("_n_first")))
+    )
+    out += [
+        first.alias("first_seen"),
+        F.when(take_new, F.col("_n_last")).otherwise(F.col("last_seen")).alias("last_seen"),
+        F.coalesce(F.col("_known"), F.lit(False)).alias("_known"),
+        F.when(take_new, F.col("_n_lp")).otherwise(F.col("_lp")).alias("_lp"),
+        F.when(take_new, F.col("_n_lo")).otherwise(F.col("_lo")).alias("_lo"),
+    ]
+    return j.select(*out)
+
+
 def salary_changes(rows: DataFrame) -> DataFrame:
     """``url_key, ts, old_salary, new_salary`` for each crawl whose salary text
     differs from the crawl just before it (crawl order).

@@ -75,7 +75,7 @@ def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     )
 
 
-def first_deliveries(messages: DataFrame, seconds: int = REDELIVERY_SECONDS) -> DataFrame:
+def first_deliveries(messages: DataFrame, seconds: int = REDELIVERY_SECONDS, flag: str | None = None) -> DataFrame:
     """Messages that are not producer retries: no lower offset of the same
     topic partition carries byte-identical value with a ts at most
     ``seconds`` apart. Tombstones are left out.
@@ -85,14 +85,20 @@ def first_deliveries(messages: DataFrame, seconds: int = REDELIVERY_SECONDS) ->
     that one candidate is then checked against the rows of the two
     neighbouring slices. Work stays linear even when one line (an empty or
     header line, say) repeats millions of times.
+
+    With ``flag``, only rows where that boolean column is true are judged
+    and returned; the other rows serve as history (earlier batches).
     """
     width = seconds * 1_000_000
     group = ["topic", "kafka_partition", "value"]
+    judged = F.col(flag) if flag else F.lit(True)
     rows = messages.filter(F.col("value").isNotNull()).select(
-        "msg_id", *group, "kafka_offset", "ts", F.floor(F.unix_micros("ts") / width).alias("_s")
+        "msg_id", *group, "kafka_offset", "ts", F.floor(F.unix_micros("ts") / width).alias("_s"), judged.alias("_judged")
+    )
+    cand = rows.groupBy(*group, "_s").agg(F.min(F.struct("kafka_offset", "ts", "msg_id", "_judged")).alias("_c"))
+    cand = cand.filter(F.col("_c._judged")).select(
+        *group, "_s", F.col("_c.kafka_offset").alias("_co"), F.col("_c.ts").alias("_cts"), F.col("_c.msg_id").alias("msg_id")
     )
-    cand = rows.groupBy(*group, "_s").agg(F.min(F.struct("kafka_offset", "ts", "msg_id")).alias("_c"))
-    cand = cand.select(*group, "_s", F.col("_c.kafka_offset").alias("_co"), F.col("_c.ts").alias("_cts"), F.col("_c.msg_id").alias("msg_id"))
     near = rows.select(*group, F.col("_s").alias("_ns"), F.col("kafka_offset").alias("_no"), F.col("ts").alias("_nts"))
     shifted = near.withColumn("_s", F.explode(F.array(F.col("_ns") - 1, F.col("_ns") + 1)))
     dominated = (
