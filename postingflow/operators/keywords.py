@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from postingflow.functions.segment import Dictionary, segment
 from postingflow.functions.text import is_word_token, result_line, utc_day
+from postingflow.session import ship_package
 from postingflow.operators.counts import WINDOW_SECONDS
 
 # The most dictionary words shipped to every executor; a larger dictionary
@@ -59,6 +60,7 @@ def keyword_text(postings: DataFrame) -> Column:
 def with_tokens(postings: DataFrame, effective: DataFrame, text: Column | None = None) -> DataFrame:
     """Postings with a ``tokens`` array column (title followed by industry)."""
     spark = postings.sparkSession
+    ship_package(spark)
     udf = segmenter(broadcast_dictionary(spark, effective))
     return postings.withColumn("tokens", udf(text if text is not None else keyword_text(postings)))
 

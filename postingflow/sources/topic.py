@@ -57,7 +57,7 @@ def landed_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())
 
 
 @dataclass
@@ -84,8 +84,15 @@ class TopicTarget:
                 .save()
             )
             return
+        # Like a broker, the landed folder stamps each message with a create
+        # time and an offset that grows with every batch.
+        offset = F.lit(batch_id).cast("long") * F.lit(1 << _OFFSET_BITS) + F.monotonically_increasing_id()
         landed = lines.select(
+            offset.alias("msg_id"),
             F.lit(self.topic).alias("topic"),
+            F.lit(0).alias("kafka_partition"),
+            offset.alias("kafka_offset"),
+            F.current_timestamp().alias("ts"),
             F.lit(None).cast("binary").alias("msg_key"),
             F.col("value").cast("binary").alias("value"),
             *[c for c in lines.columns if c != "value"],

@@ -35,6 +35,17 @@ TRIGGER_INTERVAL = "1 second"
 LANDED_POSTING_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "ts", *POSTING_FIELDS]
 
 
+def watermarked(messages: DataFrame, delay: str) -> DataFrame:
+    """``messages`` with an event-time watermark on ``ts``.
+
+    Only messages that survive the posting filters advance event time:
+    Catalyst pushes those row filters below the watermark node, down into
+    the scan. A heartbeat that must close windows on an idle topic has to
+    be a well-formed posting line.
+    """
+    return messages.withWatermark("ts", delay)
+
+
 def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id:010d}"
 
@@ -104,7 +115,7 @@ def windowed_result_job(
     may post-process the closed windows of a batch (a per-window top-k, for
     instance). Each emitted row's ``line`` is published to ``target``.
     """
-    result = aggregate(messages.withWatermark("ts", lateness))
+    result = aggregate(watermarked(messages, lateness))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
@@ -162,7 +173,7 @@ def event_time_window_counts(messages: DataFrame, path: str, checkpoint: str, ke
     """Live postings per ``key`` per 5-second window of create time into a
     Parquet table (exactly-once file sink). Messages later than the
     watermark are dropped; that is the point of this view: bounded state."""
-    rows = parse_postings(messages.withWatermark("ts", watermark)).rows
+    rows = parse_postings(watermarked(messages, watermark)).rows
     agg = counts.count_by_window(rows, key)
     w = agg.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=TRIGGER_INTERVAL)
