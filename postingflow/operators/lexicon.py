@@ -16,14 +16,17 @@ def effective_lexicon(lexicon: DataFrame) -> DataFrame:
     """``word, freq, tag, origin``: one row per trimmed word.
 
     Custom entries beat base entries; within the winning origin the greatest
-    freq wins (null lowest). A null winning freq falls back to the greatest
-    base freq of the word, else 1. One aggregate, no window.
+    freq wins (null lowest); among entries equal in both, a tagged entry
+    beats an untagged one, then the greater tag. A null winning freq falls
+    back to the greatest base freq of the word, else 1. One aggregate, no
+    window.
     """
     t = _trimmed(lexicon)
     rank = F.struct(
         (F.col("origin") == "custom").alias("_custom"),
         F.col("freq").isNotNull().alias("_has"),
         F.col("freq").alias("freq"),
+        F.col("tag").isNotNull().alias("_tagged"),
         F.col("tag").alias("tag"),
         F.col("origin").alias("origin"),
     )

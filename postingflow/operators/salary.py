@@ -14,11 +14,12 @@ from postingflow.functions.salary import salary_pattern, salary_struct
 from postingflow.functions.text import result_line, utc_day
 from postingflow.operators.counts import WINDOW_SECONDS
 
-ACCEPTED = ~F.col("rejected")
+def _accepted() -> Column:
+    return ~F.col("rejected")
 
 
 def _accepted_mean(col: str) -> Column:
-    return F.avg(F.when(ACCEPTED, F.col(col)))
+    return F.avg(F.when(_accepted(), F.col(col)))
 
 
 def average_salary(rows: DataFrame, key: str = "area") -> DataFrame:
@@ -50,7 +51,7 @@ def salary_by(rows: DataFrame, key: str) -> DataFrame:
     """``key, postings, accepted, avg_min, avg_max`` for any posting field."""
     return rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("postings"),
-        F.count_if(ACCEPTED).alias("accepted"),
+        F.count_if(_accepted()).alias("accepted"),
         _accepted_mean("salary_min").alias("avg_min"),
         _accepted_mean("salary_max").alias("avg_max"),
     )
@@ -59,7 +60,7 @@ def salary_by(rows: DataFrame, key: str) -> DataFrame:
 def reversed_ranges(rows: DataFrame, key: str = "area") -> DataFrame:
     """``key, accepted, reversed, equal``: bounds compared as parsed."""
     return (
-        rows.filter(ACCEPTED)
+        rows.filter(_accepted())
         .groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("accepted"),
@@ -76,7 +77,7 @@ def salary_rollup(rows: DataFrame, outer: str = "area", inner: str = "degree") -
     null, so empty strings stay ordinary values.
     """
     agg = (
-        rows.filter(ACCEPTED)
+        rows.filter(_accepted())
         .rollup(outer, inner)
         .agg(
             F.grouping_id().alias("_gid"),
@@ -111,7 +112,7 @@ def _nearest_rank_quantiles(values: DataFrame, key: str, col: str, quantiles: di
 
 def salary_quantiles(rows: DataFrame, key: str = "area") -> DataFrame:
     """``key, n, p50_min, p90_min, p50_max, p90_max`` over accepted rows, exact."""
-    acc = rows.filter(ACCEPTED).select(key, "salary_min", "salary_max")
+    acc = rows.filter(_accepted()).select(key, "salary_min", "salary_max")
     lo = _nearest_rank_quantiles(acc, key, "salary_min", {"p50_min": 50, "p90_min": 90})
     hi = _nearest_rank_quantiles(acc, key, "salary_max", {"p50_max": 50, "p90_max": 90}).drop("n")
     return lo.join(hi, key).select(key, "n", "p50_min", "p90_min", "p50_max", "p90_max")
@@ -120,7 +121,7 @@ def salary_quantiles(rows: DataFrame, key: str = "area") -> DataFrame:
 def approx_salary_quantiles(rows: DataFrame, key: str = "area", accuracy: int = 10_000) -> DataFrame:
     """Like ``salary_quantiles`` but from mergeable sketches: rank error at
     most n / accuracy, with constant memory per key however large it is."""
-    acc = rows.filter(ACCEPTED)
+    acc = rows.filter(_accepted())
     q = F.array(F.lit(0.5), F.lit(0.9))
     agg = acc.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
@@ -141,7 +142,7 @@ def salary_bands(rows: DataFrame, width: int = 5000) -> DataFrame:
     """``band_low, postings, avg_max`` per ``width``-yuan band of salary_min."""
     band = (F.floor(F.col("salary_min") / width) * width).cast("bigint")
     return (
-        rows.filter(ACCEPTED)
+        rows.filter(_accepted())
         .groupBy(band.alias("band_low"))
         .agg(F.count(F.lit(1)).alias("postings"), F.avg("salary_max").alias("avg_max"))
     )
@@ -150,7 +151,7 @@ def salary_bands(rows: DataFrame, width: int = 5000) -> DataFrame:
 def daily_salary(rows: DataFrame, key: str = "area", time_col: str = "ts") -> DataFrame:
     """``day, key, accepted, avg_min, avg_max`` per UTC day of message time."""
     return (
-        rows.filter(ACCEPTED)
+        rows.filter(_accepted())
         .groupBy(utc_day(F.col(time_col)).alias("day"), key)
         .agg(
             F.count(F.lit(1)).alias("accepted"),
