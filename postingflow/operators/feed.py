@@ -16,7 +16,7 @@ from postingflow.functions.lines import (
     is_full_line,
     is_valid_utf8,
 )
-from postingflow.functions.salary import salary_struct
+from postingflow.functions.salary import with_salary_bounds
 from postingflow.functions.text import utc_day, utc_hour
 
 # Offsets per block when scanning a topic partition in offset order; one
@@ -119,12 +119,13 @@ def quarantine_reasons(messages: DataFrame, topic: str = "test") -> DataFrame:
     the first reason that applies (tombstone, short, bad_salary,
     invalid_utf8)."""
     m = messages.filter(F.col("topic") == topic).select("ts", "value")
-    parts = field_parts(decode_utf8(F.col("value")))
-    sal = salary_struct(F.get(parts, 6))
+    m = m.withColumn("_parts", field_parts(decode_utf8(F.col("value"))))
+    m = m.withColumns({"_full": is_full_line(F.col("_parts")), "salary": F.get("_parts", 6)})
+    m = with_salary_bounds(m)
     reason: Column = (
         F.when(F.col("value").isNull(), F.lit(REASON_TOMBSTONE))
-        .when(~is_full_line(parts), F.lit(REASON_SHORT))
-        .when(~sal.readable, F.lit(REASON_BAD_SALARY))
+        .when(~F.col("_full"), F.lit(REASON_SHORT))
+        .when(~F.col("readable"), F.lit(REASON_BAD_SALARY))
         .when(~is_valid_utf8(F.col("value")), F.lit(REASON_INVALID_UTF8))
     )
     return (

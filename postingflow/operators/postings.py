@@ -16,7 +16,7 @@ from postingflow.functions.lines import (
     is_full_line,
     posting_columns,
 )
-from postingflow.functions.salary import salary_struct
+from postingflow.functions.salary import with_salary_bounds
 
 POSTING_TOPIC = "test"
 
@@ -55,7 +55,13 @@ def split_postings(lines: DataFrame, keep: list[str] | None = None, id_cols: lis
     keep = keep if keep is not None else [c for c in lines.columns if c != "line"]
     id_cols = id_cols if id_cols is not None else ["msg_id"]
     parts = lines.withColumn("_parts", field_parts(F.col("line")))
-    rows = parts.filter(is_full_line(F.col("_parts"))).select(*keep, *posting_columns(F.col("_parts")))
+    # A full line yields its posting through a generator (explode of a
+    # zero-or-one element array). Catalyst cannot push filters on posting
+    # fields (a salary check, say) below a generator, so the line is split
+    # once, after any repartition, instead of being re-split inside every
+    # pushed-down filter.
+    posting = F.when(is_full_line(F.col("_parts")), F.array(F.struct(*posting_columns(F.col("_parts")))))
+    rows = parts.select(*keep, F.explode(posting).alias("_p")).select(*keep, "_p.*")
     quarantine = parts.filter(~is_full_line(F.col("_parts"))).select(
         *id_cols, "line", F.lit(REASON_SHORT).alias("reason")
     )
@@ -80,16 +86,13 @@ def normalize_salary(postings: DataFrame) -> Parsed:
     shape whose numbers cannot be read sends the posting to the quarantine
     with reason ``bad_salary``.
     """
-    s = postings.withColumn("_sal", salary_struct(F.col("salary")))
-    base = [c for c in postings.columns]
-    rows = s.filter(F.col("_sal.readable")).select(
-        *base,
-        F.col("_sal.salary_min").alias("salary_min"),
-        F.col("_sal.salary_max").alias("salary_max"),
-        (~F.col("_sal.shape_ok")).alias("rejected"),
+    s = with_salary_bounds(postings)
+    base = list(postings.columns)
+    rows = s.filter(F.col("readable")).select(
+        *base, "salary_min", "salary_max", (~F.col("shape_ok")).alias("rejected")
     )
     line = F.concat_ws(",", *[F.col(c) for c in POSTING_FIELDS])
-    quarantine = s.filter(~F.col("_sal.readable")).select(
+    quarantine = s.filter(~F.col("readable")).select(
         "msg_id", line.alias("line"), F.lit(REASON_BAD_SALARY).alias("reason")
     )
     return Parsed(rows, quarantine)

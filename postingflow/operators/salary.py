@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingflow.functions.salary import salary_pattern, salary_struct
+from postingflow.functions.salary import salary_pattern, with_salary_bounds
 from postingflow.functions.text import result_line, utc_day
 from postingflow.operators.counts import WINDOW_SECONDS
 
@@ -167,9 +167,8 @@ def salary_format_profile(postings: DataFrame) -> DataFrame:
     A posting counts as rejected when the salary rule rejects it (wrong
     shape) or quarantines it (unreadable number).
     """
-    sal = salary_struct(F.col("salary"))
-    ok = sal.shape_ok & sal.readable
-    return postings.groupBy(salary_pattern(F.col("salary")).alias("pattern")).agg(
+    s = with_salary_bounds(postings.select("salary"))
+    return s.groupBy(salary_pattern(F.col("salary")).alias("pattern")).agg(
         F.count(F.lit(1)).alias("postings"),
-        F.count_if(~ok).alias("rejected"),
+        F.count_if(~(F.col("shape_ok") & F.col("readable"))).alias("rejected"),
     )

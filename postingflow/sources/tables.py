@@ -20,4 +20,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A stored table; spread over the cluster if its scan is too narrow.
+
+    A file with a single row group is read by a single task, which would
+    then also run all the parsing after it. When the scan has fewer
+    partitions than the cluster has cores, rows are hash-spread on the
+    table's first column (its key) first. Large inputs made of many files
+    or row groups are left as scanned; filters and column pruning still
+    reach the scan either way.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, df.columns[0])
+    return df
