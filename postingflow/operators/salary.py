@@ -90,32 +90,40 @@ def salary_rollup(rows: DataFrame, outer: str = "area", inner: str = "degree") -
     return agg.select(level.alias("level"), outer, inner, "postings", "avg_min", "avg_max")
 
 
-def _nearest_rank_quantiles(values: DataFrame, key: str, col: str, quantiles: dict[str, int]) -> DataFrame:
-    """Exact nearest-rank quantiles of ``col`` per ``key``.
-
-    The q-quantile is the least value v with at least ceil(q * n) values <= v.
-    Rows are first counted per (key, value), so a key holding a third of all
-    rows costs one row per distinct value; the cumulative counts then run
-    over those small groups. ``quantiles`` maps an output name to q in percent.
+def nearest_rank_quantiles(values: DataFrame, key: str, cols: list[str], quantiles: dict[str, int]) -> DataFrame:
+    """Exact nearest-rank quantiles of each of ``cols`` per ``key``, one pass.
+
+    The q-quantile is the least value v with at least ceil(q * n) values
+    <= v. The columns are unpivoted and rows counted per (key, column,
+    value), so a key holding a third of all rows costs one row per distinct
+    value; cumulative counts then run over those small groups. Output
+    columns are ``n`` and ``<name>_<col>`` for each quantile name and column
+    (``quantiles`` maps a name to q in percent).
     """
-    counted = values.groupBy(key, col).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(key)
+    stacked = values.select(
+        key,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols])).alias("_s"),
+    ).select(key, "_s._col", "_s._v")
+    counted = stacked.groupBy(key, "_col", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(key, "_col")
     cum = counted.withColumn(
-        "_cum", F.sum("_c").over(w.orderBy(col).rowsBetween(Window.unboundedPreceding, 0))
+        "_cum", F.sum("_c").over(w.orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
     ).withColumn("_n", F.sum("_c").over(w))
     picks = [
-        F.min(F.when(F.col("_cum") >= F.expr(f"(_n * {pct} + 99) div 100"), F.col(col))).alias(name)
+        F.min(
+            F.when((F.col("_col") == c) & (F.col("_cum") >= F.expr(f"(_n * {pct} + 99) div 100")), F.col("_v"))
+        ).alias(f"{name}_{c}")
         for name, pct in quantiles.items()
+        for c in cols
     ]
     return cum.groupBy(key).agg(F.max("_n").alias("n"), *picks)
 
 
 def salary_quantiles(rows: DataFrame, key: str = "area") -> DataFrame:
     """``key, n, p50_min, p90_min, p50_max, p90_max`` over accepted rows, exact."""
-    acc = rows.filter(_accepted()).select(key, "salary_min", "salary_max")
-    lo = _nearest_rank_quantiles(acc, key, "salary_min", {"p50_min": 50, "p90_min": 90})
-    hi = _nearest_rank_quantiles(acc, key, "salary_max", {"p50_max": 50, "p90_max": 90}).drop("n")
-    return lo.join(hi, key).select(key, "n", "p50_min", "p90_min", "p50_max", "p90_max")
+    acc = rows.filter(_accepted()).select(key, F.col("salary_min").alias("min"), F.col("salary_max").alias("max"))
+    q = nearest_rank_quantiles(acc, key, ["min", "max"], {"p50": 50, "p90": 90})
+    return q.select(key, "n", "p50_min", "p90_min", "p50_max", "p90_max")
 
 
 def approx_salary_quantiles(rows: DataFrame, key: str = "area", accuracy: int = 10_000) -> DataFrame:

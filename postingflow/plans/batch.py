@@ -311,3 +311,45 @@ def tfidf_keywords_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.heavy_hitters(_tokens(spark, data_dir, []))
+
+
+# --- graphs and models -----------------------------------------------------------
+
+
+def textrank_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 title tokens by weighted PageRank over their co-occurrences."""
+    from postingflow.operators.textrank import textrank
+
+    return textrank(_tokenized(spark, data_dir))
+
+
+def _title_tokens(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
+    tok = keywords.with_tokens(rows, _effective(spark, data_dir), text=F.col("job_name"))
+    return tok.select("msg_id", "tokens")
+
+
+def salary_regression_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicts mid salary of held-out postings (msg_id multiple of 10) from
+    categorical fields and title tokens; the fitted model is saved."""
+    from postingflow.operators import models
+
+    salaried = _salaried(spark, data_dir)
+    examples = models.salary_examples(salaried, _title_tokens(spark, data_dir, salaried.filter(~F.col("rejected"))))
+    model, _, test = models.fit_salary_model(examples)
+    model.write().overwrite().save(model_path or fresh_dir(spark, "salary-model"))
+    return models.predict_salary(model, test)
+
+
+def title_topic_clusters(spark: SparkSession, data_dir: str, k: int = 16) -> DataFrame:
+    """Postings grouped into ``k`` clusters of similar titles (tf-idf k-means),
+    with each cluster's most frequent title token as its label."""
+    from postingflow.operators import models
+
+    postings = _postings(spark, data_dir)
+    tokens = _title_tokens(spark, data_dir, postings)
+    clusters = models.title_clusters(tokens, k)
+    words = keywords.word_tokens(tokens.join(clusters, "msg_id").select("cluster", F.explode("tokens").alias("token")))
+    label = keywords.top_per_group(keywords.keyword_count(words, "cluster"), ["cluster"], 1).select(
+        "cluster", F.col("token").alias("label")
+    )
+    return clusters.join(label, "cluster", "left").select("msg_id", "cluster", "label")
