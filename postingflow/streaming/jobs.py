@@ -259,9 +259,11 @@ def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint:
     messages are cut into batches as long as no copy is later than
     ``lateness_seconds``.
 
-    State holds the recent messages (create time within the lateness
-    horizon plus the retry gap); each batch is judged against them with
-    the same slice algorithm as the batch report.
+    State holds the recent messages of each topic partition (create time
+    within the lateness horizon plus the retry gap of the partition's newest
+    message); each batch is judged against them with the same slice
+    algorithm as the batch report. The small per-partition table of newest
+    times is broadcast: it has one row per topic partition.
     """
     horizon_us = (lateness_seconds + seconds) * 1_000_000
     cols = ["msg_id", "topic", "kafka_partition", "kafka_offset", "ts", "value"]
@@ -275,8 +277,14 @@ def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint:
         pool = fresh if history is None else history.unionByName(fresh)
         kept = feed.first_deliveries(pool, seconds, flag="_new")
         kept.write.mode("overwrite").parquet(_batch_dir(kept_path, batch_id))
-        newest = pool.agg(F.max(F.unix_micros("ts"))).first()[0]
-        retained = pool.filter(F.unix_micros("ts") >= F.lit(newest - horizon_us)).select(*cols) if newest is not None else pool.select(*cols)
+        # Keep what a later message of the same partition may still match:
+        # create times within the horizon of that partition's newest one.
+        newest = pool.groupBy("topic", "kafka_partition").agg(F.max(F.unix_micros("ts")).alias("_newest"))
+        retained = (
+            pool.join(F.broadcast(newest), ["topic", "kafka_partition"])
+            .filter(F.unix_micros("ts") >= F.col("_newest") - F.lit(horizon_us))
+            .select(*cols)
+        )
         state.publish(retained, version=batch_id + 1)
         fresh.unpersist()
 
