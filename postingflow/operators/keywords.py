@@ -115,9 +115,11 @@ def pair_cooccurrence(tokenized: DataFrame) -> DataFrame:
     """
     words = F.array_sort(F.array_distinct(F.filter("tokens", lambda t: t.rlike("[A-Za-z0-9一-龥]"))))
     s = tokenized.select(words.alias("_w"))
+    # i runs to size - 2 only: sequence(i + 1, size - 1) would count down
+    # for the last index.
     pairs = F.flatten(
         F.transform(
-            F.sequence(F.lit(0), F.size("_w") - 1),
+            F.sequence(F.lit(0), F.size("_w") - 2),
             lambda i: F.transform(
                 F.sequence(i + 1, F.size("_w") - 1),
                 lambda j: F.struct(F.get("_w", i).alias("token_a"), F.get("_w", j).alias("token_b")),

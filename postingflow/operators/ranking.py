@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,22 +11,21 @@ from pyspark.sql import functions as F
 def competition_rank(df: DataFrame, score: str, partitions: int | None = None) -> DataFrame:
     """Adds ``rank`` = 1 + number of rows with a strictly greater ``score``.
 
-    Rows are range-partitioned by score (equal scores share a partition), so
-    each partition ranks its own rows; its offset is the row count of all
-    partitions holding greater scores, from a table with one row per
-    partition.
+    Rows are range-partitioned by score, descending (equal scores share a
+    partition), and each partition ranks its own rows. A partition's offset
+    is the row count of the partitions before it: like ``zipWithIndex``, one
+    small job collects a count per partition (as many numbers as there are
+    partitions, whatever the data size) and the offsets travel back as a
+    literal map.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parted = df.repartitionByRange(n, F.col(score).desc()).withColumn("_pid", F.spark_partition_id())
+    parted = df.repartitionByRange(n, F.col(score).desc()).withColumn("_pid", F.spark_partition_id()).persist()
+    sizes = sorted((r["_pid"], r["_c"]) for r in parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c")).collect())
+    offsets, running = {}, 0
+    for pid, count in sizes:
+        offsets[pid] = running
+        running += count
+    offset_map = F.create_map(*chain.from_iterable((F.lit(p), F.lit(o)) for p, o in offsets.items())) if offsets else None
     local = parted.withColumn("_r", F.rank().over(Window.partitionBy("_pid").orderBy(F.col(score).desc())))
-    sizes = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"), F.max(score).alias("_top"))
-    offsets = sizes.select(
-        "_pid",
-        F.coalesce(
-            F.sum("_c").over(Window.orderBy(F.col("_top").desc()).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_off"),
-    )
-    return local.join(F.broadcast(offsets), "_pid").withColumn("rank", (F.col("_off") + F.col("_r")).cast("int")).drop(
-        "_pid", "_r", "_off"
-    )
+    off = offset_map[F.col("_pid")] if offset_map is not None else F.lit(0)
+    return local.withColumn("rank", (off + F.col("_r")).cast("int")).drop("_pid", "_r")
