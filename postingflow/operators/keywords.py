@@ -47,8 +47,10 @@ def segmenter(dictionary_bc):
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def segment_text(texts: pd.Series) -> pd.Series:
+        # Titles repeat heavily: segment each distinct text of the batch once.
         d = dictionary_bc.value
-        return texts.map(lambda t: segment(t, d))
+        cuts = {t: segment(t, d) for t in texts.dropna().unique()}
+        return texts.map(lambda t: cuts.get(t) if t is not None else None)
 
     return segment_text
 
@@ -149,7 +151,9 @@ def tfidf_by(tokens: DataFrame, key: str = "area", k: int = 10) -> DataFrame:
     """Top ``k`` tokens per ``key`` value by tf-idf, each value's rows taken
     as one document: tf = share of the document's word occurrences,
     idf = ln(documents / documents with the token)."""
-    counts = keyword_count(word_tokens(tokens), key)
+    # The count table (one row per key and token) is kept: the document
+    # count below and the scores both read it, and it is small.
+    counts = keyword_count(word_tokens(tokens), key).persist()
     docs = counts.groupBy(key).agg(F.sum("n").alias("_len"))
     df_ = counts.groupBy("token").agg(F.count(F.lit(1)).alias("_df"))
     n_docs = docs.count()
@@ -168,6 +172,6 @@ def heavy_hitters(tokens: DataFrame, per_mille: int = 1) -> DataFrame:
     Counts are exact (a partial hash aggregate), which is within any error
     bound; the total is one scalar, compared in integers.
     """
-    counts = keyword_count(tokens)
+    counts = keyword_count(tokens).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.filter(F.col("n") * 1000 >= F.lit(per_mille * total)).select("token", F.col("n").alias("n_est"))

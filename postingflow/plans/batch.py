@@ -66,6 +66,14 @@ def count_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.count_by(_postings(spark, data_dir), "degree")
 
 
+def format_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings per degree as the original result lines: ``(degree,n)``."""
+    from postingflow.functions.text import result_line
+
+    c = counts.count_by(_postings(spark, data_dir), "degree")
+    return c.select(result_line(F.col("degree"), F.col("n")).alias("value"))
+
+
 def count_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.count_by(_postings(spark, data_dir), "area")
 

@@ -63,4 +63,4 @@ def files_to_report(
             landed_messages(spark, result_topic.folder), starts, f"{root}/archive", f"{root}/ledger", f"{root}/checkpoint-archive"
         )
     )
-    return spark.read.text(f"{root}/archive").drop("batch")
+    return spark.read.option("lineSep", "\n").text(f"{root}/archive").drop("batch")

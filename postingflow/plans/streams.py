@@ -107,3 +107,29 @@ def stream_event_time_window_counts(spark: SparkSession, data_dir: str, root: st
     q = jobs.event_time_window_counts(table_stream(spark, data_dir, FEED_MESSAGES), f"{root}/counts", f"{root}/checkpoint")
     _finish(q)
     return spark.read.parquet(f"{root}/counts")
+
+
+def source_topic_lines(spark: SparkSession, data_dir: str, topic: str = POSTING_TOPIC, root: str | None = None) -> DataFrame:
+    """The topic read as a stream from the earliest offset, values decoded to
+    text lines (tombstones skipped), landed in a Parquet table."""
+    from postingflow.operators.postings import topic_lines
+
+    root = root or fresh_dir(spark, "topic-lines")
+    lines = topic_lines(table_stream(spark, data_dir, FEED_MESSAGES), topic)
+    q = (
+        lines.writeStream.format("parquet")
+        .option("path", f"{root}/lines")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _finish(q)
+    return spark.read.parquet(f"{root}/lines").select("msg_id", "kafka_partition", "kafka_offset", "line")
+
+
+def sink_text_archive(spark: SparkSession, data_dir: str, topic: str = POSTING_TOPIC, group: str = "archive-writer",
+                      root: str | None = None) -> DataFrame:
+    """What the archive writer leaves on disk: the text archive's lines."""
+    root = root or fresh_dir(spark, "text-archive")
+    result_archive_job(spark, data_dir, topic, group, root=root)
+    return spark.read.option("lineSep", "\n").text(f"{root}/archive").select("value")
