@@ -2,7 +2,8 @@
 
 Accepted rows are those with ``rejected`` false; their bounds never include
 the -1 marker. ``average_salary`` keeps the marker in the means on purpose:
-it is the original report, which averaged rejected salaries as -1.
+that is how the long-standing district salary report is defined, and
+``valid_salary`` gives the unbiased means next to it.
 """
 
 from __future__ import annotations

@@ -67,7 +67,7 @@ def count_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings per degree as the original result lines: ``(degree,n)``."""
+    """Postings per degree as result lines: ``(degree,n)``."""
     from postingflow.functions.text import result_line
 
     c = counts.count_by(_postings(spark, data_dir), "degree")

@@ -37,7 +37,10 @@ def test_window_boundaries(spark):
     run(jobs.windowed_result_job(landed_messages(spark, f"{root}/topic"), jobs.count_window_aggregate("degree"),
                                  f"{root}/out", f"{root}/ck", lateness="0 seconds"))
     got = {(r["window_start"], r["n"]) for r in jobs.read_batches(spark, f"{root}/out").collect()}
-    t = lambda s: BASE_TS + dt.timedelta(seconds=s)
+
+    def t(s):
+        return BASE_TS + dt.timedelta(seconds=s)
+
     assert got == {(t(0), 2), (t(5), 1), (t(15), 1)}
 
 
