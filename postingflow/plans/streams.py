@@ -17,7 +17,7 @@ from postingflow.operators import feed
 from postingflow.session import fresh_dir
 from postingflow.sources.tables import CONSUMER_COMMITS, FEED_MESSAGES, POSTING_CURRENT, read_table
 from postingflow.sources.topic import TopicTarget, landed_messages
-from postingflow.sources.versioned import VersionedTable
+from postingflow.sources.versioned import BucketedTable
 from postingflow.streaming import jobs
 from postingflow.operators.crawls import CURRENT_COLUMNS
 
@@ -87,7 +87,7 @@ def stream_upsert_current_postings(spark: SparkSession, data_dir: str, root: str
         f"{root}/checkpoint",
     )
     _finish(q)
-    table = VersionedTable(spark, f"{root}/table")
+    table = BucketedTable(spark, f"{root}/table", "url")
     current = table.read() if table.exists() else read_table(spark, data_dir, POSTING_CURRENT)
     return current.select(*CURRENT_COLUMNS)
 

@@ -55,3 +55,85 @@ class VersionedTable:
         path = self.path_of(version)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
+
+
+class BucketedTable:
+    """A table kept as hash buckets of a key column, each versioned alone.
+
+    Layout: ``<root>/bucket=<k>/v=<version>.<attempt>``. A micro-batch
+    rewrites only the buckets its keys fall into: it writes them to a
+    staging folder in one job and then renames each bucket folder into
+    place. A rename is atomic, so every version folder present is complete;
+    a replayed batch writes a new attempt of the same version with the same
+    content. Readers take, per bucket, the highest version (up to a limit).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def bucket_col(self, column: str | None = None):
+        """The bucket of each row's key (or of another column holding keys)."""
+        from pyspark.sql import functions as F
+
+        return F.pmod(F.xxhash64(F.col(column or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(conf)
+        return fs, jvm.org.apache.hadoop.fs.Path
+
+    def _versions(self) -> dict[int, list[tuple[int, str]]]:
+        fs, Path = self._fs()
+        out: dict[int, list[tuple[int, str]]] = {}
+        root = Path(self.root)
+        if not fs.exists(root):
+            return out
+        for b in fs.listStatus(root):
+            name = b.getPath().getName()
+            if not (b.isDirectory() and name.startswith("bucket=")):
+                continue
+            k = int(name.split("=", 1)[1])
+            for v in fs.listStatus(b.getPath()):
+                vname = v.getPath().getName()
+                if v.isDirectory() and vname.startswith("v="):
+                    out.setdefault(k, []).append((int(vname[2:].split(".", 1)[0]), v.getPath().toString()))
+        return out
+
+    def exists(self) -> bool:
+        return bool(self._versions())
+
+    def paths(self, up_to: int | None = None, only: set[int] | None = None) -> list[str]:
+        """Folders of the newest version of each bucket (at most ``up_to``)."""
+        chosen = []
+        for k, versions in self._versions().items():
+            if only is not None and k not in only:
+                continue
+            ok = [x for x in versions if up_to is None or x[0] <= up_to]
+            if ok:
+                chosen.append(max(ok)[1])
+        return chosen
+
+    def read(self, up_to: int | None = None, only: set[int] | None = None, schema=None):
+        paths = self.paths(up_to, only)
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        return self.spark.read.parquet(*paths)
+
+    def write_buckets(self, df, version: int) -> None:
+        """Writes ``df`` (all rows of the buckets it touches) as ``version``."""
+        import uuid
+
+        attempt = uuid.uuid4().hex[:12]
+        staging = f"{self.root}/_staging/v={version:010d}.{attempt}"
+        df.withColumn("bucket", self.bucket_col()).write.partitionBy("bucket").parquet(staging)
+        fs, Path = self._fs()
+        for status in fs.listStatus(Path(staging)):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("bucket="):
+                target_dir = Path(f"{self.root}/{name}")
+                fs.mkdirs(target_dir)
+                fs.rename(status.getPath(), Path(target_dir, f"v={version:010d}.{attempt}"))

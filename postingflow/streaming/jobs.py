@@ -25,7 +25,7 @@ from postingflow.functions.text import result_line
 from postingflow.operators import counts, crawls, feed, keywords, salary
 from postingflow.operators.postings import normalize_salary, parse_postings
 from postingflow.sources.topic import TopicTarget
-from postingflow.sources.versioned import VersionedTable
+from postingflow.sources.versioned import BucketedTable, VersionedTable
 
 # How late a message may arrive, by create time, and still count in its
 # window or find its earlier copy.
@@ -229,25 +229,34 @@ def running_count_job(messages: DataFrame, key: str, results_path: str, state_ro
 
 
 def upsert_job(messages: DataFrame, initial: DataFrame, table_root: str, checkpoint: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, buckets: int = 64) -> StreamingQuery:
     """Keeps the current-postings table merged with the topic, batch by batch.
 
-    The table carries the winning crawl's partition and offset and whether
-    the url came from the initial table, so that the latest crawl wins by
-    (ts, partition, offset) whatever order batches arrive in, and a url's
-    first_seen only ever moves earlier.
+    The table is hash-bucketed by url (``BucketedTable``): a batch reads and
+    rewrites only the buckets its urls fall into, so its cost follows the
+    batch, not the table. Rows carry the winning crawl's partition and
+    offset and whether the url came from the initial table, so that the
+    latest crawl wins by (ts, partition, offset) whatever order batches
+    arrive in, and a url's first_seen only ever moves earlier. The initial
+    table is written once, as version 0 of every bucket.
     """
+    state_cols = [*crawls.CURRENT_COLUMNS, "_known", "_lp", "_lo"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        table = VersionedTable(spark, table_root)
-        base = _state_before(table, batch_id)
-        if base is None:
-            base = initial.select(*crawls.CURRENT_COLUMNS).withColumns(
+        table = BucketedTable(spark, table_root, "url", buckets)
+        if not table.exists():
+            seeded = initial.select(*crawls.CURRENT_COLUMNS).withColumns(
                 {"_known": F.lit(True), "_lp": F.lit(None).cast("int"), "_lo": F.lit(None).cast("long")}
             )
-        latest = crawls.latest_crawls(normalize_salary(parse_postings(batch).rows).rows)
-        table.publish(crawls.merge_current_incremental(base, latest), version=batch_id + 1)
+            table.write_buckets(seeded, 0)
+        latest = crawls.latest_crawls(normalize_salary(parse_postings(batch).rows).rows).persist()
+        touched = {r[0] for r in latest.select(table.bucket_col("url_key").alias("_b")).distinct().collect()}
+        if touched:
+            schema = spark.read.parquet(table.paths()[0]).schema if table.paths() else None
+            base = table.read(up_to=batch_id, only=touched, schema=schema).select(*state_cols)
+            table.write_buckets(crawls.merge_current_incremental(base, latest), batch_id + 1)
+        latest.unpersist()
 
     return _start(messages, checkpoint, available_now, handle)
 

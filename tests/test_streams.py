@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postingflow.operators import crawls, feed
 from postingflow.operators.postings import normalize_salary, parse_postings
 from postingflow.sources.topic import landed_messages
-from postingflow.sources.versioned import VersionedTable
+from postingflow.sources.versioned import BucketedTable
 from postingflow.streaming import jobs
 from tests.helpers import BASE_TS, line, messages
 
@@ -83,8 +83,9 @@ def test_stream_dedup_equals_batch_across_batches(spark, sf001):
 def test_stream_upsert_equals_batch_across_batches(spark, sf001):
     root = scratch()
     current = spark.read.parquet(f"{sf001}/posting_current.parquet")
-    run(jobs.upsert_job(chunked_topic(spark, sf001, root, in_offset_order=False), current, f"{root}/table", f"{root}/ck"))
-    got = VersionedTable(spark, f"{root}/table").read().select(*crawls.CURRENT_COLUMNS)
+    run(jobs.upsert_job(chunked_topic(spark, sf001, root, in_offset_order=False), current, f"{root}/table", f"{root}/ck",
+                        buckets=8))
+    got = BucketedTable(spark, f"{root}/table", "url", 8).read().select(*crawls.CURRENT_COLUMNS)
     rows = normalize_salary(parse_postings(spark.read.parquet(f"{sf001}/feed_messages.parquet")).rows).rows
     want = crawls.merge_current(current, crawls.latest_crawls(rows))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
