@@ -34,6 +34,12 @@ class Dictionary:
         return cls(cjk, int(total), int(min_freq), max((len(w) for w in cjk), default=1))
 
 
+def cut_with_candidates(run: str, words: dict[str, int], total: int, min_freq: int) -> list[str]:
+    """Best cut of one CJK run given only the dictionary words found in it."""
+    d = Dictionary(words, total, min_freq, max((len(w) for w in words), default=1))
+    return _cut_cjk(run, d)
+
+
 def _cut_cjk(run: str, d: Dictionary) -> list[str]:
     """Best cut of one CJK run, by dynamic programming from the end.
 

@@ -121,3 +121,15 @@ def test_textrank_matches_power_iteration(spark, sf001, truth):
     for r in got:
         assert abs(r["score"] - s[idx[r["token"]]]) <= 1e-6
     assert [r["token"] for r in got][:10] == [nodes[i] for i in order][:10]
+
+
+def test_join_path_equals_broadcast_path(spark, sf001):
+    from postingflow.operators import keywords, lexicon
+    from postingflow.operators.postings import parse_postings
+
+    # the first thousand messages keep the per-text groups of the join path quick
+    posts = parse_postings(spark.read.parquet(f"{sf001}/feed_messages.parquet").filter("msg_id <= 1000")).rows
+    eff = lexicon.effective_lexicon(spark.read.parquet(f"{sf001}/lexicon.parquet"))
+    small = keywords.with_tokens(posts, eff).select("msg_id", "tokens")
+    large = keywords.with_tokens(posts, eff, max_broadcast_words=0).select("msg_id", "tokens")
+    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
