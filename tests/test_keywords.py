@@ -133,3 +133,79 @@ def test_join_path_equals_broadcast_path(spark, sf001):
     small = keywords.with_tokens(posts, eff).select("msg_id", "tokens")
     large = keywords.with_tokens(posts, eff, max_broadcast_words=0).select("msg_id", "tokens")
     assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+
+
+def _day(ts):
+    import datetime as dt
+
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc)
+    return ts.date()
+
+
+def _window(ts):
+    import datetime as dt
+
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    epoch = dt.datetime(1970, 1, 1)
+    us = (ts - epoch) // dt.timedelta(microseconds=1)
+    return epoch + dt.timedelta(microseconds=us - us % 5_000_000)
+
+
+def test_keyword_count_by_area_and_degree(spark, sf001, truth):
+    degrees = dict((m, d) for m, d in duckdb_rows(sf001, reference_sql("parse_postings"), ["msg_id", "degree"]))
+    area_of = {m: a for m, _, _, a, _ in truth["posts"]}
+    for report, key_of, key in [(batch.keyword_count_by_area, area_of, "area"), (batch.keyword_count_by_degree, degrees, "degree")]:
+        want = Counter((key_of[m], t) for m, ts in truth["tokens"].items() for t in ts)
+        got = {(r[key], r["token"]): r["n"] for r in report(spark, sf001).collect()}
+        assert got == dict(want)
+
+
+def _ranked(counter_by_group, k):
+    out = {}
+    for g, c in counter_by_group.items():
+        for rank, (t, n) in enumerate(sorted(c.items(), key=lambda x: (-x[1], x[0]))[:k], start=1):
+            out[(g, rank)] = (t, n)
+    return out
+
+
+def test_top_keywords_per_day_and_window(spark, sf001, truth):
+    ts_of = {m: ts for m, _, _, _, ts in truth["posts"]}
+    per_day, per_window = defaultdict(Counter), defaultdict(Counter)
+    for m, toks in truth["tokens"].items():
+        for t in toks:
+            if WORD.search(t):
+                per_day[_day(ts_of[m])][t] += 1
+                per_window[_window(ts_of[m])][t] += 1
+    got = {(r["day"], r["rank"]): (r["token"], r["n"]) for r in batch.top_keywords_per_day(spark, sf001).collect()}
+    assert got == _ranked(per_day, 20)
+    got = {(r["window_start"], r["rank"]): (r["token"], r["n"]) for r in batch.window_top_keywords(spark, sf001).collect()}
+    assert got == _ranked(per_window, 10)
+
+
+def test_keyword_daily_trend(spark, sf001, truth):
+    import datetime as dt
+
+    ts_of = {m: ts for m, _, _, _, ts in truth["posts"]}
+    daily = Counter()
+    for m, toks in truth["tokens"].items():
+        for t in toks:
+            if WORD.search(t):
+                daily[(_day(ts_of[m]), t)] += 1
+    want = {(d, t): (n, daily.get((d - dt.timedelta(days=1), t), 0)) for (d, t), n in daily.items()}
+    got = {(r["day"], r["token"]): (r["n"], r["prev_n"]) for r in batch.keyword_daily_trend(spark, sf001).collect()}
+    assert got == want
+    assert all(r["change"] == r["n"] - r["prev_n"] for r in batch.keyword_daily_trend(spark, sf001).collect())
+
+
+def test_normalized_title_counts(spark, sf001):
+    import unicodedata
+
+    n, variants = Counter(), defaultdict(set)
+    for (j,) in duckdb_rows(sf001, reference_sql("parse_postings"), ["job_name"]):
+        k = " ".join(unicodedata.normalize("NFKC", j).lower().split())
+        n[k] += 1
+        variants[k].add(j)
+    got = {r["title_norm"]: (r["n"], r["variants"]) for r in batch.normalized_title_counts(spark, sf001).collect()}
+    assert got == {k: (n[k], len(variants[k])) for k in n}

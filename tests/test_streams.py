@@ -110,3 +110,25 @@ def test_archive_restart_neither_skips_nor_repeats(spark):
     run(jobs.archive_job(landed_messages(spark, topic), starts, f"{root}/archive", f"{root}/ledger", f"{root}/ck"))
     lines = sorted(r["value"] for r in spark.read.text(f"{root}/archive").collect())
     assert lines == ["b", "c"]
+
+
+def test_watcher_publishes_each_file_once(spark):
+    import os
+
+    from postingflow.sources.topic import TopicTarget
+    from postingflow.streaming.files import publish_new_files
+
+    root = scratch()
+    folder = f"{root}/incoming"
+    os.makedirs(folder)
+    with open(f"{folder}/one.csv", "w", encoding="utf-8") as f:
+        f.write("a\n\nb\n")
+    target = TopicTarget("test", folder=f"{root}/topic")
+    run(publish_new_files(spark, folder, target, f"{root}/ck", published_path=f"{root}/published"))
+    with open(f"{folder}/two.csv", "w", encoding="utf-8") as f:
+        f.write("c")
+    run(publish_new_files(spark, folder, target, f"{root}/ck", published_path=f"{root}/published"))
+    got = sorted((r["file_name"], r["line_no"], r["value"]) for r in jobs.read_batches(spark, f"{root}/published").collect())
+    assert got == [("one.csv", 1, "a"), ("one.csv", 2, ""), ("one.csv", 3, "b"), ("two.csv", 1, "c")]
+    values = sorted(r["value"].decode() for r in target.read(spark).collect())
+    assert values == ["", "a", "b", "c"]
