@@ -67,9 +67,12 @@ def ship_package(spark: SparkSession) -> None:
     """Makes this package importable in executor Python workers.
 
     Python UDFs refer to their helper modules by name, so executors need the
-    package. Once per application it is zipped into the shared folder and
-    added with ``addPyFile``, like ``--py-files`` at submit time.
+    package. Once per application it is zipped in memory, written to the
+    shared folder through the Hadoop file system (local, HDFS or object
+    store alike) and added with ``addPyFile``, like ``--py-files`` at submit
+    time.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -77,13 +80,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles").removeprefix("file:")
-    zip_path = os.path.join(target, "postingflow.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(pkg_dir):
             for name in names:
-                if name.endswith(".py"):
+                if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(zip_path)
+    target = f"{shared_dir(spark)}/pyfiles-{uuid.uuid4().hex[:12]}/postingflow.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
