@@ -56,18 +56,21 @@ def test_running_count_survives_restart(spark):
     assert got == [("a", 1, "(a,1)"), ("a", 2, "(a,2)"), ("a", 3, "(a,3)"), ("b", 1, "(b,1)")]
 
 
-def chunked_topic(spark, data_dir, root, pieces=5, in_offset_order=True):
+def chunked_topic(spark, data_dir, root, pieces=5, in_arrival_order=True):
     """The stored topic split into ``pieces`` files, read one file per
-    micro-batch: by offset ranges (the order a topic partition delivers), or
-    by msg_id modulo ``pieces`` (an arbitrary order)."""
+    micro-batch: by arrival time (each partition delivers in offset order;
+    a message arrives when its partition's newest create time so far is
+    reached), or by msg_id modulo ``pieces`` (an arbitrary order)."""
+    from pyspark.sql import Window
+
     src = spark.read.parquet(f"{data_dir}/feed_messages.parquet")
-    top = src.agg(F.max("kafka_offset")).first()[0] + 1
+    w = Window.partitionBy("topic", "kafka_partition").orderBy("kafka_offset").rowsBetween(Window.unboundedPreceding, 0)
+    arrival = F.unix_micros(F.max("ts").over(w))
+    lo, hi = src.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+    tagged = src.withColumn("_piece", F.least(F.floor((arrival - lo) * pieces / (hi - lo + 1)), F.lit(pieces - 1)))
     for i in range(pieces):
-        if in_offset_order:
-            piece = F.floor(F.col("kafka_offset") * pieces / top) == i
-        else:
-            piece = F.pmod("msg_id", F.lit(pieces)) == i
-        append(src.filter(piece), f"{root}/topic")
+        piece = (F.col("_piece") == i) if in_arrival_order else (F.pmod("msg_id", F.lit(pieces)) == i)
+        append(tagged.filter(piece).drop("_piece"), f"{root}/topic")
     return landed_messages(spark, f"{root}/topic", max_files_per_trigger=1)
 
 
@@ -83,7 +86,7 @@ def test_stream_dedup_equals_batch_across_batches(spark, sf001):
 def test_stream_upsert_equals_batch_across_batches(spark, sf001):
     root = scratch()
     current = spark.read.parquet(f"{sf001}/posting_current.parquet")
-    run(jobs.upsert_job(chunked_topic(spark, sf001, root, in_offset_order=False), current, f"{root}/table", f"{root}/ck",
+    run(jobs.upsert_job(chunked_topic(spark, sf001, root, in_arrival_order=False), current, f"{root}/table", f"{root}/ck",
                         buckets=8))
     got = BucketedTable(spark, f"{root}/table", "url", 8).read().select(*crawls.CURRENT_COLUMNS)
     rows = normalize_salary(parse_postings(spark.read.parquet(f"{sf001}/feed_messages.parquet")).rows).rows
@@ -132,3 +135,27 @@ def test_watcher_publishes_each_file_once(spark):
     assert got == [("one.csv", 1, "a"), ("one.csv", 2, ""), ("one.csv", 3, "b"), ("two.csv", 1, "c")]
     values = sorted(r["value"].decode() for r in target.read(spark).collect())
     assert values == ["", "a", "b", "c"]
+
+
+def test_window_counts_sum_to_whole_counts(spark, sf001):
+    from postingflow.plans import batch
+
+    whole = {r["area"]: r["n"] for r in batch.count_by_area(spark, sf001).collect()}
+    summed = {}
+    for r in batch.window_count_by_area(spark, sf001).collect():
+        summed[r["area"]] = summed.get(r["area"], 0) + r["n"]
+    assert summed == whole
+
+
+def test_stream_windows_equal_batch_however_cut(spark, sf001):
+    from postingflow.operators.counts import count_by_window
+
+    root = scratch()
+    stream = chunked_topic(spark, sf001, root, pieces=4)
+    # an end marker: a posting line far in the future closes every real window
+    append(messages(spark, [line(degree="marker")], seconds=[FAR]), f"{root}/topic")
+    run(jobs.windowed_result_job(stream, jobs.count_window_aggregate("degree"), f"{root}/out", f"{root}/ck"))
+    got = {tuple(r) for r in jobs.read_batches(spark, f"{root}/out").select("window_start", "degree", "n").collect()}
+    rows = parse_postings(spark.read.parquet(f"{sf001}/feed_messages.parquet")).rows
+    want = {tuple(r) for r in count_by_window(rows, "degree").collect()}
+    assert got == want
