@@ -9,25 +9,38 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "postingflow") -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "postingflow",
+                  shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings every job here assumes.
 
     Timestamps are read and bucketed in UTC (calendar days, hours and
-    5-second windows are all UTC), adaptive execution coalesces small
-    shuffles and splits skewed join partitions, and the UI stays off.
+    5-second windows are all UTC, and the reports do not depend on it
+    anyway). Adaptive execution coalesces small shuffle partitions towards
+    128 MB and splits skewed join partitions. Streaming state lives in
+    RocksDB, so window and dedup state can exceed executor memory. For a
+    large cluster pass ``shuffle_partitions`` of about total shuffle bytes /
+    200 MB; adaptive execution shrinks it where stages are smaller.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
+    builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 << 20))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", str(256 << 20))
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 def shared_dir(spark: SparkSession) -> str:
