@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from postingflow.functions.segment import Dictionary, segment
 from postingflow.plans import batch

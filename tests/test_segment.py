@@ -2,7 +2,7 @@
 check of the best cut on random dictionaries (all text made up for the test)."""
 
 from fractions import Fraction
-from itertools import product
+
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
