@@ -1,2 +1,2 @@
-SELECT CAST(ts AS DATE) AS day, area, count(*) AS accepted, avg(salary_min) AS avg_min, avg(salary_max) AS avg_max
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, area, count(*) AS accepted, avg(salary_min) AS avg_min, avg(salary_max) AS avg_max
 FROM salaried WHERE NOT rejected GROUP BY ALL

@@ -31,7 +31,7 @@ def normalized(rows) -> Counter:
 
 def duckdb_rows(data_dir: str, sql: str, columns: list[str]):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET TimeZone = 'Asia/Shanghai'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     rel = con.sql(sql)

@@ -28,7 +28,7 @@ def test_approx_daily_distinct_urls_within_3_percent(spark, sf001):
     urls = duckdb_rows(
         sf001,
         "WITH " + reference_sql("land_parsed_postings").removeprefix("WITH ").split("\nSELECT")[0]
-        + "\nSELECT CAST(ts AS DATE) AS day, count(DISTINCT url_key) AS n FROM url_keyed GROUP BY 1",
+        + "\nSELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(DISTINCT url_key) AS n FROM url_keyed GROUP BY 1",
         ["day", "n"],
     )
     exact = dict(urls)
