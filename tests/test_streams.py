@@ -159,3 +159,29 @@ def test_stream_windows_equal_batch_however_cut(spark, sf001):
     rows = parse_postings(spark.read.parquet(f"{sf001}/feed_messages.parquet")).rows
     want = {tuple(r) for r in count_by_window(rows, "degree").collect()}
     assert got == want
+
+
+def test_round_trip_folder_topic_archive(spark):
+    import os
+
+    from postingflow.sources.topic import TopicTarget
+    from postingflow.streaming.files import publish_new_files
+
+    root = scratch()
+    folder = f"{root}/incoming"
+    os.makedirs(folder)
+    # made-up postings with Chinese text, an empty line and CRLF endings
+    texts = {
+        "a.csv": "Python开发工程师,北京示例科技有限公司,本科\n\n高级Python后端,示例公司,硕士\n",
+        "b.csv": "数据分析实习生,示例数据,大专\r\n爬虫工程师（北京）,示例网络,学历不限",
+    }
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    topic = TopicTarget("test", folder=f"{root}/topic")
+    run(publish_new_files(spark, folder, topic, f"{root}/ck-watch"))
+    starts = spark.createDataFrame([], "kafka_partition int, start_offset long")
+    run(jobs.archive_job(landed_messages(spark, topic.folder), starts, f"{root}/archive", f"{root}/ledger", f"{root}/ck-archive"))
+    archived = sorted(r["value"] for r in spark.read.option("lineSep", "\n").text(f"{root}/archive").collect())
+    want = sorted(line for text in texts.values() for line in text.replace("\r\n", "\n").rstrip("\n").split("\n"))
+    assert archived == want
