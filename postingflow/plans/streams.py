@@ -133,3 +133,36 @@ def sink_text_archive(spark: SparkSession, data_dir: str, topic: str = POSTING_T
     root = root or fresh_dir(spark, "text-archive")
     result_archive_job(spark, data_dir, topic, group, root=root)
     return spark.read.option("lineSep", "\n").text(f"{root}/archive").select("value")
+
+
+def arrival_window_count_by_degree(spark: SparkSession, data_dir: str, root: str | None = None,
+                                   settle_seconds: int = 12) -> DataFrame:
+    """Live postings per degree in 5-second windows of arrival time, each
+    window emitted once by the clock. Runs the live job over the topic until
+    everything has arrived and the clock has closed the open windows."""
+    import time
+
+    from postingflow.streaming.arrival import arrival_window_job
+
+    root = root or fresh_dir(spark, "arrival-windows")
+    q = arrival_window_job(table_stream(spark, data_dir, FEED_MESSAGES), "degree", f"{root}/counts", f"{root}/checkpoint")
+    # The clock keeps scheduling empty batches, so wait on the status rather
+    # than for the query to drain: input seen, none left, windows timed out.
+    started, idle_since, seen = time.time(), None, False
+    try:
+        while time.time() - started < TIMEOUT_SECONDS and q.exception() is None:
+            time.sleep(1)
+            seen = seen or any(p["numInputRows"] > 0 for p in q.recentProgress)
+            if seen and not q.status["isDataAvailable"]:
+                idle_since = idle_since or time.time()
+                if time.time() - idle_since >= settle_seconds:
+                    break
+            else:
+                idle_since = None
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise q.exception()
+    return spark.read.schema("window_start timestamp, key string, n long").parquet(f"{root}/counts").select(
+        "window_start", F.col("key").alias("degree"), "n"
+    )
