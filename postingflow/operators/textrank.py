@@ -23,9 +23,10 @@ def kept_tokens(tokens: str = "tokens") -> F.Column:
     return F.filter(tokens, lambda t: (F.length(t) >= 2) & t.rlike(WORD_CHAR_RE))
 
 
-def cooccurrence_edges(tokenized: DataFrame, span: int = SPAN) -> DataFrame:
-    """``a, b, w``: undirected edge weights, a < b by code point."""
-    seq = tokenized.select(kept_tokens().alias("_k")).filter(F.size("_k") >= 2)
+def cooccurrence_edges(seq: DataFrame, span: int = SPAN) -> DataFrame:
+    """``a, b, w``: undirected edge weights (a < b by code point) from kept
+    token sequences (column ``_k``)."""
+    seq = seq.filter(F.size("_k") >= 2)
     pairs = F.flatten(
         F.transform(
             F.sequence(F.lit(0), F.size("_k") - 2),
@@ -44,22 +45,30 @@ def textrank(tokenized: DataFrame, top: int = 50, tol: float = 1e-8, max_iter: i
              checkpoint_every: int = 10) -> DataFrame:
     """``rank, token, score``: the ``top`` tokens, scores divided by the greatest.
 
-    Iteration stops once a step moves no score by more than ``tol`` times
-    the greatest score; the remaining error is then below
-    tol * d / (1 - d), far inside a 1e-6 tolerance on normalised scores.
+    The kept token sequences are checkpointed once, so segmentation runs a
+    single time. Iteration runs over nodes with edges (each has an in-edge,
+    the graph being undirected); isolated nodes keep 1 - d. It starts from
+    weighted degree scaled to mean 1, the fixed point without damping, and
+    stops once a step moves no score by more than ``tol`` times the greatest
+    score; the remaining error is then below tol * d / (1 - d), far inside a
+    1e-6 tolerance on normalised scores.
     """
-    nodes = tokenized.select(F.explode(kept_tokens()).alias("token")).distinct()
-    edges = cooccurrence_edges(tokenized)
+    seq = tokenized.select(kept_tokens().alias("_k")).filter(F.size("_k") >= 1).checkpoint()
+    nodes = seq.select(F.explode("_k").alias("token")).distinct()
+    edges = cooccurrence_edges(seq)
     directed = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"), "w")
     )
-    out_w = directed.groupBy("u").agg(F.sum("w").alias("_W"))
+    out_w = directed.groupBy("u").agg(F.sum("w").alias("_W")).checkpoint()
     trans = directed.join(out_w, "u").select("u", "v", (F.col("w") / F.col("_W")).alias("p")).checkpoint()
-    scores = nodes.select("token", F.lit(1.0).alias("s")).checkpoint()
+    mean_w = out_w.agg(F.avg("_W")).first()[0] or 1.0
+    scores = out_w.select(F.col("u").alias("token"), (F.col("_W") / F.lit(mean_w)).alias("s")).checkpoint()
     for step in range(1, max_iter + 1):
-        contrib = trans.join(scores.withColumnRenamed("token", "u"), "u").groupBy("v").agg(F.sum(F.col("p") * F.col("s")).alias("_in"))
-        new = nodes.join(contrib.withColumnRenamed("v", "token"), "token", "left").select(
-            "token", (F.lit(1 - DAMPING) + F.lit(DAMPING) * F.coalesce("_in", F.lit(0.0))).alias("s")
+        contrib = trans.join(scores.withColumnRenamed("token", "u"), "u").groupBy("v").agg(
+            F.sum(F.col("p") * F.col("s")).alias("_in")
+        )
+        new = contrib.select(
+            F.col("v").alias("token"), (F.lit(1 - DAMPING) + F.lit(DAMPING) * F.col("_in")).alias("s")
         )
         if step % checkpoint_every == 0 or step == max_iter:
             new = new.checkpoint()
@@ -71,6 +80,8 @@ def textrank(tokenized: DataFrame, top: int = 50, tol: float = 1e-8, max_iter: i
                 break
         else:
             scores = new
+    isolated = nodes.join(scores.select("token"), "token", "left_anti").select("token", F.lit(1 - DAMPING).alias("s"))
+    scores = scores.unionByName(isolated)
     top_score = scores.agg(F.max("s")).first()[0] or 1.0
     w = Window.orderBy(F.col("score").desc(), F.col("token").asc())
     best = scores.select("token", (F.col("s") / F.lit(top_score)).alias("score")).orderBy(
