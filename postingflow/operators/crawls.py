@@ -166,9 +166,10 @@ def salary_changes(rows: DataFrame) -> DataFrame:
 
 def new_postings_per_day(rows: DataFrame, current: DataFrame) -> DataFrame:
     """``day, new_postings``: url keys unknown to ``current``, on the UTC day
-    of their first crawl. The anti join shuffles both sides by url."""
+    of their first crawl. The anti join shuffles both sides by url; repeated
+    urls on the known side change nothing, so they are not removed first."""
     first = with_url_key(rows).groupBy("url_key").agg(F.min("ts").alias("first_ts"))
-    known = current.select(F.col("url").alias("url_key")).distinct()
+    known = current.select(F.col("url").alias("url_key"))
     fresh = first.join(known, "url_key", "left_anti")
     return fresh.groupBy(utc_day(F.col("first_ts")).alias("day")).agg(F.count(F.lit(1)).alias("new_postings"))
 
