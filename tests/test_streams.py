@@ -185,3 +185,21 @@ def test_round_trip_folder_topic_archive(spark):
     archived = sorted(r["value"] for r in spark.read.option("lineSep", "\n").text(f"{root}/archive").collect())
     want = sorted(line for text in texts.values() for line in text.replace("\r\n", "\n").rstrip("\n").split("\n"))
     assert archived == want
+
+
+def test_event_time_counts_drop_messages_behind_the_watermark(spark):
+    root = scratch()
+    topic = f"{root}/topic"
+    # batch 1: two postings at 0 s and one at 1 hour (moves the watermark to 50 min)
+    append(messages(spark, [line(area="海淀"), line(area="海淀"), line(area="朝阳")], seconds=[0, 1, 3600]), topic)
+    stream = landed_messages(spark, topic, max_files_per_trigger=1)
+    run(jobs.event_time_window_counts(stream, f"{root}/out", f"{root}/ck"))
+    # batch 2: a posting dated 2 s (late by an hour) and the end marker
+    late = messages(spark, [line(area="海淀"), line(area="marker")], seconds=[2, FAR])
+    append(late.withColumn("msg_id", F.col("msg_id") + 10).withColumn("kafka_offset", F.col("kafka_offset") + 10), topic)
+    run(jobs.event_time_window_counts(landed_messages(spark, topic, max_files_per_trigger=1), f"{root}/out", f"{root}/ck"))
+    got = sorted((r["window_start"], r["area"], r["n"]) for r in spark.read.parquet(f"{root}/out").collect())
+    assert got == [
+        (BASE_TS, "海淀", 2),
+        (BASE_TS + dt.timedelta(seconds=3600), "朝阳", 1),
+    ]
