@@ -256,3 +256,19 @@ def heavy_hitters(tokens: DataFrame, per_mille: int = 1) -> DataFrame:
     counts = keyword_count(tokens).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
     return counts.filter(F.col("n") * 1000 >= F.lit(per_mille * total)).select("token", F.col("n").alias("n_est"))
+
+
+def salary_by_keyword(tokenized: DataFrame, min_postings: int = 1) -> DataFrame:
+    """``token, postings, avg_min, avg_max``: accepted salaries of the postings
+    whose title holds each word token (a posting counts once per token).
+
+    ``tokenized`` holds normalised postings with title ``tokens``. Tokens of
+    fewer than ``min_postings`` postings are left out.
+    """
+    words = F.array_distinct(F.filter("tokens", lambda t: t.rlike("[A-Za-z0-9一-龥]")))
+    rows = tokenized.filter(~F.col("rejected")).select(F.explode(words).alias("token"), "salary_min", "salary_max")
+    return (
+        rows.groupBy("token")
+        .agg(F.count(F.lit(1)).alias("postings"), F.avg("salary_min").alias("avg_min"), F.avg("salary_max").alias("avg_max"))
+        .filter(F.col("postings") >= min_postings)
+    )

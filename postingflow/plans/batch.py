@@ -336,6 +336,13 @@ def _title_tokens(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFr
     return tok.select("msg_id", "tokens")
 
 
+def salary_by_title_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted-salary means per title keyword: which skills and roles pay more."""
+    salaried = _salaried(spark, data_dir)
+    tok = keywords.with_tokens(salaried, _effective(spark, data_dir), text=F.col("job_name"))
+    return keywords.salary_by_keyword(tok)
+
+
 def salary_regression_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Predicts mid salary of held-out postings (msg_id multiple of 10) from
     categorical fields and title tokens; the fitted model is saved."""

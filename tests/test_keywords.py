@@ -208,3 +208,29 @@ def test_normalized_title_counts(spark, sf001):
         variants[k].add(j)
     got = {r["title_norm"]: (r["n"], r["variants"]) for r in batch.normalized_title_counts(spark, sf001).collect()}
     assert got == {k: (n[k], len(variants[k])) for k in n}
+
+
+def test_salary_by_title_keyword(spark, sf001):
+    lex = duckdb_rows(sf001, reference_sql("effective_lexicon"), ["word", "freq"])
+    words = {w: f for w, f in lex}
+    d = Dictionary.build(words, sum(words.values()), min(words.values()))
+    sums = defaultdict(lambda: [0, 0.0, 0.0])
+    rows = duckdb_rows(
+        sf001,
+        "WITH " + reference_sql("normalize_salary").removeprefix("WITH ").split("\nSELECT msg_id, area")[0]
+        + "\nSELECT job_name, salary_min, salary_max, rejected FROM salaried",
+        ["job_name", "salary_min", "salary_max", "rejected"],
+    )
+    for name, lo, hi, rejected in rows:
+        if rejected:
+            continue
+        for t in {t for t in segment(name, d) if WORD.search(t)}:
+            s = sums[t]
+            s[0] += 1
+            s[1] += lo
+            s[2] += hi
+    got = {r["token"]: (r["postings"], r["avg_min"], r["avg_max"]) for r in batch.salary_by_title_keyword(spark, sf001).collect()}
+    assert got.keys() == sums.keys()
+    for t, (n, lo, hi) in sums.items():
+        assert got[t][0] == n
+        assert math.isclose(got[t][1], lo / n, rel_tol=1e-9) and math.isclose(got[t][2], hi / n, rel_tol=1e-9)
