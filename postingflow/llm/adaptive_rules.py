@@ -113,7 +113,7 @@ def group_fences(measured: DataFrame) -> DataFrame:
         q1, q2, q3 = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
         spread = F.greatest(F.least(q3 - q2, q2 - q1), F.lit(least))
         fences += [(q2 - SPREADS * spread).alias(f"{measure}_low"), (q2 + SPREADS * spread).alias(f"{measure}_high")]
-    return joined.select("lang", "source", *fences)
+    return stored(joined.select("lang", "source", *fences), "fences")
 
 
 def judged(docs: DataFrame) -> DataFrame:

@@ -90,14 +90,14 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     labelled = docs.where("doc_id is not null and text is not null and lang is not null")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("at", F.row_number().over(by_hash)).where(
-        F.col("at") <= PER_LANGUAGE).select("doc_id", F.col("lang").alias("label")).distinct()
+        F.col("at") <= PER_LANGUAGE).select("doc_id", "lang").distinct()
 
     def vectors(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             yield pd.DataFrame({"label": part["label"], "row": [trigrams(t).tobytes() for t in part["text"]]})
 
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "label", "text").mapInPandas(vectors, "label string, row binary").toPandas()
+    sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
+        F.col("lang").alias("label"), "text").mapInPandas(vectors, "label string, row binary").toPandas()
     rows = np.frombuffer(b"".join(sample["row"]), np.float32).reshape(-1, BUCKETS)
     labels = sample["label"].to_numpy()
     members: dict[str, list[str]] = {}

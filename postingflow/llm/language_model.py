@@ -87,7 +87,7 @@ class Vocabulary:
 
     def __init__(self, counts: DataFrame):
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+        frequent = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(FREQUENT).toPandas()
         names = [bytes(w) for w in frequent["word"]]
         self.total, self.distinct = int(total), int(distinct)
         self.place = {w: i for i, w in enumerate(names)}

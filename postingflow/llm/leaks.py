@@ -124,5 +124,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRE
     """The rows of ``docs`` that hold no benchmark item, judged row by row."""
     rows = numbered(docs, "documents")
     texts = rows.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text"))
-    leaked = leaks(texts, benchmark, threshold, shingle_words).select(F.col("doc_id").alias("row_id")).distinct()
+    leaked = stored(leaks(texts, benchmark, threshold, shingle_words).select(
+        F.col("doc_id").alias("row_id")).distinct(), "leaked-rows")
     return rows.join(leaked, "row_id", "left_anti").select("row.*")

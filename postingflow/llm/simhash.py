@@ -149,5 +149,6 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
         rows.select(F.struct(F.col("row.doc_id").isNull().alias("missing"), F.col("row.doc_id").alias("id"),
                              F.col("row_id").alias("at")).alias("doc_id"), F.col("row.text").alias("text")),
         shingle_words, max_bits)
-    others = grouped.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id.at").alias("row_id"))
+    others = stored(grouped.where(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id.at").alias("row_id")), "near-duplicates")
     return rows.join(others, "row_id", "left_anti").select("row.*")
