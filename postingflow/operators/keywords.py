@@ -58,7 +58,9 @@ def segmenter(dictionary_bc):
         cuts = {t: segment(t, d) for t in texts.dropna().unique()}
         return texts.map(lambda t: cuts.get(t) if t is not None else None)
 
-    return segment_text
+    # Spark filters on the array's size before exploding it; for a deterministic
+    # UDF that would run the segmenter twice per row.
+    return segment_text.asNondeterministic()
 
 
 RUN_RE = "[一-龥]+|[A-Za-z0-9]+|[^一-龥A-Za-z0-9]+"
@@ -216,16 +218,17 @@ def pair_cooccurrence(tokenized: DataFrame) -> DataFrame:
 def daily_trend(tokens: DataFrame) -> DataFrame:
     """``day, token, n, prev_n, change`` against the previous calendar day."""
     daily = keyword_count(word_tokens(tokens).withColumn("day", utc_day(F.col("ts"))), "day")
-    prev = daily.select(F.date_add("day", 1).alias("day"), "token", F.col("n").alias("prev_n"))
-    j = daily.join(prev, ["day", "token"], "left").withColumn("prev_n", F.coalesce("prev_n", F.lit(0)).cast("bigint"))
+    by_day = Window.partitionBy("token").orderBy("day")
+    before = F.when(F.lag("day").over(by_day) == F.date_sub("day", 1), F.lag("n").over(by_day))
+    j = daily.withColumn("prev_n", F.coalesce(before, F.lit(0)).cast("bigint"))
     return j.select("day", "token", "n", "prev_n", (F.col("n") - F.col("prev_n")).alias("change"))
 
 
 def unknown_tokens(tokens: DataFrame, effective: DataFrame) -> DataFrame:
     """``token, n, postings`` for word tokens missing from the dictionary."""
     known = effective.select(F.col("word").alias("token"))
-    unknown = word_tokens(tokens).join(known, "token", "left_anti")
-    return unknown.groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("msg_id").alias("postings"))
+    counted = word_tokens(tokens).groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("msg_id").alias("postings"))
+    return counted.join(known, "token", "left_anti")
 
 
 def tfidf_by(tokens: DataFrame, key: str = "area", k: int = 10) -> DataFrame:
