@@ -16,13 +16,6 @@ from postingflow.streaming.files import publish_new_files
 
 POSTING_TOPIC = "test"
 RESULT_TOPIC = "output"
-TIMEOUT_SECONDS = 1800
-
-
-def _finish(query) -> None:
-    query.awaitTermination(TIMEOUT_SECONDS)
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def files_to_report(
@@ -42,12 +35,12 @@ def files_to_report(
     """
     posting_topic = TopicTarget(POSTING_TOPIC, folder=f"{root}/topic-{POSTING_TOPIC}")
     result_topic = TopicTarget(RESULT_TOPIC, folder=f"{root}/topic-{RESULT_TOPIC}")
-    _finish(publish_new_files(spark, folder, posting_topic, f"{root}/checkpoint-watch", since=since))
+    jobs.finish(publish_new_files(spark, folder, posting_topic, f"{root}/checkpoint-watch", since=since))
     if after_publish is not None:
         after_publish(posting_topic.folder)
     effective = lexicon_ops.effective_lexicon(lexicon)
     messages = landed_messages(spark, posting_topic.folder)
-    _finish(
+    jobs.finish(
         jobs.windowed_result_job(
             messages,
             jobs.keyword_window_aggregate(effective),
@@ -58,9 +51,9 @@ def files_to_report(
         )
     )
     starts = spark.createDataFrame([], "kafka_partition int, start_offset long")
-    _finish(
+    jobs.finish(
         jobs.archive_job(
             landed_messages(spark, result_topic.folder), starts, f"{root}/archive", f"{root}/ledger", f"{root}/checkpoint-archive"
         )
     )
-    return spark.read.option("lineSep", "\n").text(f"{root}/archive").drop("batch")
+    return spark.read.option("lineSep", "\n").text(f"{root}/archive").select("value")

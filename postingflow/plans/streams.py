@@ -23,7 +23,6 @@ from postingflow.operators.crawls import CURRENT_COLUMNS
 
 POSTING_TOPIC = "test"
 RESULT_TOPIC = "output"
-TIMEOUT_SECONDS = 1800
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,18 +31,12 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return landed_messages(spark, f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def _finish(query) -> None:
-    query.awaitTermination(TIMEOUT_SECONDS)
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def land_parsed_postings(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_dir(spark, "landing")
     q = jobs.land_parsed_postings(
         table_stream(spark, data_dir, FEED_MESSAGES), f"{root}/postings", f"{root}/quarantine", f"{root}/checkpoint"
     )
-    _finish(q)
+    jobs.finish(q)
     return jobs.read_batches(spark, f"{root}/postings")
 
 
@@ -53,7 +46,7 @@ def _running_counts(spark: SparkSession, data_dir: str, key: str, root: str | No
     q = jobs.running_count_job(
         table_stream(spark, data_dir, FEED_MESSAGES), key, f"{root}/results", f"{root}/state", f"{root}/checkpoint", target
     )
-    _finish(q)
+    jobs.finish(q)
     return jobs.read_batches(spark, f"{root}/results").select(key, "n", "line")
 
 
@@ -74,7 +67,7 @@ def result_archive_job(spark: SparkSession, data_dir: str, topic: str = POSTING_
     starts = feed.start_offsets(read_table(spark, data_dir, CONSUMER_COMMITS), group, topic)
     messages = table_stream(spark, data_dir, FEED_MESSAGES).filter(F.col("topic") == topic)
     q = jobs.archive_job(messages, starts, f"{root}/archive", f"{root}/ledger", f"{root}/checkpoint")
-    _finish(q)
+    jobs.finish(q)
     return jobs.read_batches(spark, f"{root}/ledger").select("kafka_partition", "kafka_offset", "line")
 
 
@@ -86,7 +79,7 @@ def stream_upsert_current_postings(spark: SparkSession, data_dir: str, root: str
         f"{root}/table",
         f"{root}/checkpoint",
     )
-    _finish(q)
+    jobs.finish(q)
     table = BucketedTable(spark, f"{root}/table", "url")
     current = table.read() if table.exists() else read_table(spark, data_dir, POSTING_CURRENT)
     return current.select(*CURRENT_COLUMNS)
@@ -95,7 +88,7 @@ def stream_upsert_current_postings(spark: SparkSession, data_dir: str, root: str
 def stream_dedup_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or fresh_dir(spark, "dedup")
     q = jobs.dedup_job(table_stream(spark, data_dir, FEED_MESSAGES), f"{root}/kept", f"{root}/state", f"{root}/checkpoint")
-    _finish(q)
+    jobs.finish(q)
     return jobs.read_batches(spark, f"{root}/kept").select("msg_id", "topic", "kafka_partition", "kafka_offset")
 
 
@@ -105,7 +98,7 @@ def stream_event_time_window_counts(spark: SparkSession, data_dir: str, root: st
     ends are not in the result yet."""
     root = root or fresh_dir(spark, "event-time-counts")
     q = jobs.event_time_window_counts(table_stream(spark, data_dir, FEED_MESSAGES), f"{root}/counts", f"{root}/checkpoint")
-    _finish(q)
+    jobs.finish(q, drops_late_rows=True)
     return spark.read.parquet(f"{root}/counts")
 
 
@@ -123,7 +116,7 @@ def source_topic_lines(spark: SparkSession, data_dir: str, topic: str = POSTING_
         .trigger(availableNow=True)
         .start()
     )
-    _finish(q)
+    jobs.finish(q)
     return spark.read.parquet(f"{root}/lines").select("msg_id", "kafka_partition", "kafka_offset", "line")
 
 
@@ -148,9 +141,9 @@ def arrival_window_count_by_degree(spark: SparkSession, data_dir: str, root: str
     q = arrival_window_job(table_stream(spark, data_dir, FEED_MESSAGES), "degree", f"{root}/counts", f"{root}/checkpoint")
     # The clock keeps scheduling empty batches, so wait on the status rather
     # than for the query to drain: input seen, none left, windows timed out.
-    started, idle_since, seen = time.time(), None, False
+    idle_since, seen = None, False
     try:
-        while time.time() - started < TIMEOUT_SECONDS and q.exception() is None:
+        while q.exception() is None:
             time.sleep(1)
             seen = seen or any(p["numInputRows"] > 0 for p in q.recentProgress)
             if seen and not q.status["isDataAvailable"]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,15 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
+#: A file counts as new whatever its age beside the newest one.
+ANY_FILE_AGE = "36500d"
+
 # Kafka offsets stay below 2^40 per partition; the landing id packs both.
 _OFFSET_BITS = 40
+# A batch publishes fewer than 2^32 lines, which leaves room for 2^31 batches.
+_BATCH_BITS = 32
+# ``monotonically_increasing_id`` keeps the task above this bit and its row below.
+_TASK_SHIFT = 33
 
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -38,7 +45,6 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offse
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
         .load()
     )
     return raw.select(
@@ -54,7 +60,7 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, starting_offse
 
 def landed_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A folder (or glob) of landed messages read as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path).select(*MESSAGE_SCHEMA.fieldNames())
@@ -84,10 +90,16 @@ class TopicTarget:
                 .save()
             )
             return
-        # Like a broker, the landed folder stamps each message with a create
-        # time and an offset that grows with every batch.
-        offset = F.lit(batch_id).cast("long") * F.lit(1 << _OFFSET_BITS) + F.monotonically_increasing_id()
-        landed = lines.select(
+        # Offsets grow with every batch and are gapless within one: each task's
+        # rows follow those of the tasks before it.
+        numbered = lines.withColumn("_id", F.monotonically_increasing_id()).withColumn(
+            "_task", F.shiftright("_id", _TASK_SHIFT))
+        before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+        starts = numbered.groupBy("_task").count().select(
+            "_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+        row = F.col("_start") + F.col("_id").bitwiseAND(F.lit((1 << _TASK_SHIFT) - 1))
+        offset = F.lit(batch_id).cast("long") * F.lit(1 << _BATCH_BITS) + row
+        landed = numbered.join(F.broadcast(starts), "_task").select(
             offset.alias("msg_id"),
             F.lit(self.topic).alias("topic"),
             F.lit(0).alias("kafka_partition"),

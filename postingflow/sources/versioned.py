@@ -106,6 +106,16 @@ class BucketedTable:
     def exists(self) -> bool:
         return bool(self._versions())
 
+    def seeded(self) -> bool:
+        """Whether the initial table is in place in every bucket."""
+        fs, Path = self._fs()
+        return fs.exists(Path(self.root, "_seeded"))
+
+    def mark_seeded(self) -> None:
+        """Commits the initial table; until then a restart writes it again."""
+        fs, Path = self._fs()
+        fs.create(Path(self.root, "_seeded"), True).close()
+
     def paths(self, up_to: int | None = None, only: set[int] | None = None) -> list[str]:
         """Folders of the newest version of each bucket (at most ``up_to``)."""
         chosen = []

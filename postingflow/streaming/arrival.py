@@ -26,17 +26,17 @@ WINDOW_SECONDS = 5
 
 def _timer_counts(seconds: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        window_start, value = key
+        start_us, value = key
         if state.hasTimedOut:
             (n,) = state.get
             state.remove()
-            yield pd.DataFrame({"window_start": [window_start], "key": [value], "n": [int(n)]})
+            yield pd.DataFrame({"start_us": [start_us], "key": [value], "n": [int(n)]})
             return
         n = state.get[0] if state.exists else 0
         for pdf in batches:
             n += len(pdf)
         state.update((n,))
-        end_ms = int(pd.Timestamp(window_start).timestamp() * 1000) + seconds * 1000
+        end_ms = int(start_us) // 1000 + seconds * 1000
         state.setTimeoutDuration(max(end_ms - state.getCurrentProcessingTimeMs(), 1))
         return
         yield
@@ -50,14 +50,16 @@ def arrival_window_counts(messages: DataFrame, key: str, seconds: int = WINDOW_S
     ship_package(messages.sparkSession)
     rows = parse_postings(messages).rows.select(
         F.window(F.current_timestamp(), f"{seconds} seconds").start.alias("window_start"), F.col(key).alias("key")
-    )
-    return rows.groupBy("window_start", "key").applyInPandasWithState(
+    ).select(F.unix_micros("window_start").alias("start_us"), "key")
+    # Windows are keyed by epoch microseconds, which no session time zone shifts.
+    counted = rows.groupBy("start_us", "key").applyInPandasWithState(
         _timer_counts(seconds),
-        outputStructType="window_start timestamp, key string, n long",
+        outputStructType="start_us long, key string, n long",
         stateStructType="n long",
         outputMode="append",
         timeoutConf=GroupStateTimeout.ProcessingTimeTimeout,
     )
+    return counted.select(F.timestamp_micros("start_us").alias("window_start"), "key", "n")
 
 
 def arrival_window_job(messages: DataFrame, key: str, path: str, checkpoint: str,

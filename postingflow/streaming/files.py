@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postingflow.sources.folder import number_lines
-from postingflow.sources.topic import TopicTarget
-from postingflow.streaming.jobs import TRIGGER_INTERVAL, _batch_dir
+from postingflow.sources.topic import ANY_FILE_AGE, TopicTarget
+from postingflow.streaming.jobs import TRIGGER_INTERVAL, batch_dir, run_name
 
 
 def publish_new_files(
@@ -28,7 +28,7 @@ def publish_new_files(
     Subfolders and names starting with '.' or '_' are not read. Lines keep
     their text exactly; empty lines become empty messages.
     """
-    stream = spark.readStream.option("lineSep", "\n").text(folder).select(
+    stream = spark.readStream.option("lineSep", "\n").option("maxFileAge", ANY_FILE_AGE).text(folder).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -51,7 +51,7 @@ def publish_new_files(
         ).persist()
         target.publish(lines.select("value", "file_name", "line_no"), batch_id)
         if published_path:
-            lines.write.mode("overwrite").parquet(_batch_dir(published_path, batch_id))
+            lines.write.mode("overwrite").parquet(batch_dir(published_path, run_name(spark, checkpoint), batch_id))
         lines.unpersist()
         raw.unpersist()
 

@@ -7,8 +7,9 @@ and stops (a replay or a scheduled run); otherwise the job runs on a
 processing-time trigger.
 
 Exactly-once output: sinks written from ``foreachBatch`` overwrite a folder
-named after the batch id, and state kept in tables is versioned by batch
-id, so a batch replayed after a failure rewrites the same result instead of
+named after the run (one checkpoint from its first start on) and the batch id,
+so runs with another checkpoint leave earlier output alone. State kept in tables is versioned by batch
+id. A batch replayed after a failure rewrites the same result instead of
 adding a second copy.
 """
 
@@ -46,8 +47,35 @@ def watermarked(messages: DataFrame, delay: str) -> DataFrame:
     return messages.withWatermark("ts", delay)
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:010d}"
+def run_name(spark: SparkSession, checkpoint: str) -> str:
+    """The run that a checkpoint belongs to: when it began, and its query id.
+
+    Both come from the file that Spark writes once per checkpoint, so restarts
+    keep the name and names sort by age.
+    """
+    row = spark.read.text(f"{checkpoint}/metadata").select(
+        F.get_json_object("value", "$.id").alias("id"), F.unix_micros("_metadata.file_modification_time").alias("at")).first()
+    return f"{row['at']:020d}-{row['id'][:8]}"
+
+
+def batch_dir(root: str, run: str, batch_id: int) -> str:
+    return f"{root}/run={run}/batch={batch_id:010d}"
+
+
+class LateRows(RuntimeError):
+    """A finite run dropped rows that came after their window had closed."""
+
+
+def finish(query: StreamingQuery, drops_late_rows: bool = False) -> None:
+    """Waits until a run over the available input has ended, however long it takes.
+
+    Raises what ended the query early, and ``LateRows`` where rows behind the
+    watermark were dropped by a job that promises complete windows.
+    """
+    query.awaitTermination()
+    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if late and not drops_late_rows:
+        raise LateRows(f"{late} rows came later than the job allows; run it with a longer lateness")
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, handler=None, output_mode: str = "append",
@@ -62,8 +90,10 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, handler=None, ou
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Everything a ``foreachBatch`` sink wrote under ``root``, as one table."""
-    return spark.read.parquet(root).drop("batch")
+    """What the latest run of a ``foreachBatch`` sink wrote under ``root``, as one table."""
+    written = spark.read.option("basePath", root).parquet(root)
+    latest = written.agg(F.max("run")).first()[0]
+    return written.where(F.col("run") == latest).drop("run", "batch")
 
 
 # --- landing -------------------------------------------------------------------
@@ -78,8 +108,8 @@ def land_parsed_postings(messages: DataFrame, postings_path: str, quarantine_pat
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         parsed = parse_postings(batch)
-        parsed.rows.select(*LANDED_POSTING_COLUMNS).write.mode("overwrite").parquet(_batch_dir(postings_path, batch_id))
-        parsed.quarantine.write.mode("overwrite").parquet(_batch_dir(quarantine_path, batch_id))
+        parsed.rows.select(*LANDED_POSTING_COLUMNS).write.mode("overwrite").parquet(batch_dir(postings_path, run_name(batch.sparkSession, checkpoint), batch_id))
+        parsed.quarantine.write.mode("overwrite").parquet(batch_dir(quarantine_path, run_name(batch.sparkSession, checkpoint), batch_id))
         batch.unpersist()
 
     return _start(messages, checkpoint, available_now, handle)
@@ -120,7 +150,7 @@ def windowed_result_job(
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
         out.persist()
-        out.write.mode("overwrite").parquet(_batch_dir(results_path, batch_id))
+        out.write.mode("overwrite").parquet(batch_dir(results_path, run_name(batch.sparkSession, checkpoint), batch_id))
         if target is not None and "line" in out.columns:
             target.publish(out.select(F.col("line").alias("value")), batch_id)
         out.unpersist()
@@ -214,7 +244,7 @@ def running_count_job(messages: DataFrame, key: str, results_path: str, state_ro
             .withColumn("line", result_line(F.col(key), F.col("n")))
         )
         out.persist()
-        out.write.mode("overwrite").parquet(_batch_dir(results_path, batch_id))
+        out.write.mode("overwrite").parquet(batch_dir(results_path, run_name(batch.sparkSession, checkpoint), batch_id))
         if target is not None:
             target.publish(out.select(F.col("line").alias("value")), batch_id)
         here = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
@@ -245,11 +275,12 @@ def upsert_job(messages: DataFrame, initial: DataFrame, table_root: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = BucketedTable(spark, table_root, "url", buckets)
-        if not table.exists():
+        if not table.seeded():
             seeded = initial.select(*crawls.CURRENT_COLUMNS).withColumns(
                 {"_known": F.lit(True), "_lp": F.lit(None).cast("int"), "_lo": F.lit(None).cast("long")}
             )
             table.write_buckets(seeded, 0)
+            table.mark_seeded()
         latest = crawls.latest_crawls(normalize_salary(parse_postings(batch).rows).rows).persist()
         touched = {r[0] for r in latest.select(table.bucket_col("url_key").alias("_b")).distinct().collect()}
         if touched:
@@ -285,7 +316,7 @@ def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint:
         history = before.withColumn("_new", F.lit(False)) if before is not None else None
         pool = fresh if history is None else history.unionByName(fresh)
         kept = feed.first_deliveries(pool, seconds, flag="_new")
-        kept.write.mode("overwrite").parquet(_batch_dir(kept_path, batch_id))
+        kept.write.mode("overwrite").parquet(batch_dir(kept_path, run_name(batch.sparkSession, checkpoint), batch_id))
         # Keep what a later message of the same partition may still match:
         # create times within the horizon of that partition's newest one.
         newest = pool.groupBy("topic", "kafka_partition").agg(F.max(F.unix_micros("ts")).alias("_newest"))
@@ -303,6 +334,17 @@ def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint:
 # --- archive -------------------------------------------------------------------------
 
 
+def _archived_before(spark: SparkSession, ledger_path: str, run: str, starts: DataFrame) -> DataFrame:
+    """Start offsets moved past what runs other than ``run`` have archived."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ledger_path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return starts
+    done = spark.read.schema("kafka_partition int, kafka_offset bigint, line string, run string, batch string").parquet(
+        ledger_path).where(F.col("run") != run).groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("start_offset"))
+    return starts.select("kafka_partition", "start_offset").union(done).groupBy("kafka_partition").agg(
+        F.max("start_offset").alias("start_offset"))
+
+
 def archive_job(messages: DataFrame, starts: DataFrame, archive_path: str, ledger_path: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     """Appends every message value of the topic at or after the start offsets
@@ -310,19 +352,19 @@ def archive_job(messages: DataFrame, starts: DataFrame, archive_path: str, ledge
 
     ``starts`` (kafka_partition, start_offset) has one row per partition and
     is broadcast. A ledger table records partition and offset of every
-    archived line, which is the job's progress record next to the
-    checkpoint.
+    archived line. A run with a new checkpoint goes on after the last offset
+    that earlier runs recorded there.
     """
-    kept = (
-        messages.join(F.broadcast(starts), "kafka_partition", "left")
-        .filter(F.col("value").isNotNull() & (F.col("kafka_offset") >= F.coalesce("start_offset", F.lit(0))))
-        .select("kafka_partition", "kafka_offset", decode_utf8(F.col("value")).alias("line"))
-    )
+    lines = messages.filter(F.col("value").isNotNull()).select(
+        "kafka_partition", "kafka_offset", decode_utf8(F.col("value")).alias("line"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.select("line").write.mode("overwrite").text(_batch_dir(archive_path, batch_id))
-        batch.write.mode("overwrite").parquet(_batch_dir(ledger_path, batch_id))
-        batch.unpersist()
-
-    return _start(kept, checkpoint, available_now, handle)
+        run = run_name(batch.sparkSession, checkpoint)
+        begin = _archived_before(batch.sparkSession, ledger_path, run, starts)
+        kept = batch.join(F.broadcast(begin), "kafka_partition", "left").filter(
+            F.col("kafka_offset") >= F.coalesce("start_offset", F.lit(0))).select(*batch.columns).persist()
+        kept.select("line").write.mode("overwrite").text(batch_dir(archive_path, run, batch_id))
+        kept.write.mode("overwrite").parquet(batch_dir(ledger_path, run, batch_id))
+        kept.unpersist()
+
+    return _start(lines, checkpoint, available_now, handle)

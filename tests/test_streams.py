@@ -203,3 +203,80 @@ def test_event_time_counts_drop_messages_behind_the_watermark(spark):
         (BASE_TS, "海淀", 2),
         (BASE_TS + dt.timedelta(seconds=3600), "朝阳", 1),
     ]
+
+
+def test_second_archive_run_keeps_the_first_and_goes_on(spark):
+    root = scratch()
+    topic = f"{root}/topic"
+    starts = spark.createDataFrame([], "kafka_partition int, start_offset long")
+    append(messages(spark, ["a", "b"]), topic)
+    run(jobs.archive_job(landed_messages(spark, topic), starts, f"{root}/archive", f"{root}/ledger", f"{root}/ck1"))
+    append(messages(spark, ["c"]).withColumn("kafka_offset", F.lit(2)).withColumn("msg_id", F.lit(3)), topic)
+    run(jobs.archive_job(landed_messages(spark, topic), starts, f"{root}/archive", f"{root}/ledger", f"{root}/ck2"))
+    assert sorted(r["value"] for r in spark.read.text(f"{root}/archive").collect()) == ["a", "b", "c"]
+
+
+def test_replay_into_a_used_folder_replaces_its_result(spark):
+    root = scratch()
+    append(messages(spark, [line(degree="a"), line(degree="a")]), f"{root}/topic")
+    for attempt in ("first", "second"):
+        run(jobs.running_count_job(landed_messages(spark, f"{root}/topic"), "degree", f"{root}/out",
+                                   f"{root}/state-{attempt}", f"{root}/ck-{attempt}"))
+        assert sorted(r["n"] for r in jobs.read_batches(spark, f"{root}/out").collect()) == [1, 2]
+
+
+def test_crash_while_seeding_loses_no_url(spark, sf001):
+    root = scratch()
+    current = spark.read.parquet(f"{sf001}/posting_current.parquet")
+    partial = current.select(*crawls.CURRENT_COLUMNS).withColumns(
+        {"_known": F.lit(True), "_lp": F.lit(None).cast("int"), "_lo": F.lit(None).cast("long")})
+    table = BucketedTable(spark, f"{root}/table", "url", 8)
+    # As if the process had died after the first bucket was in place.
+    table.write_buckets(partial.where(table.bucket_col() == 0), 0)
+    append(messages(spark, [line()]), f"{root}/topic")
+    run(jobs.upsert_job(landed_messages(spark, f"{root}/topic"), current, f"{root}/table", f"{root}/ck", buckets=8))
+    kept = table.read().select("url").distinct()
+    assert current.select("url").distinct().join(kept, "url", "left_anti").count() == 0
+
+
+def test_old_files_are_published(spark):
+    import os
+    import time
+
+    from postingflow.sources.topic import TopicTarget
+    from postingflow.streaming.files import publish_new_files
+
+    root = scratch()
+    os.makedirs(f"{root}/incoming")
+    target = TopicTarget("test", folder=f"{root}/topic")
+    for name, days in (("new.csv", 0), ("old.csv", 10)):
+        with open(f"{root}/incoming/{name}", "w", encoding="utf-8") as f:
+            f.write(name)
+        os.utime(f"{root}/incoming/{name}", (time.time() - days * 86400,) * 2)
+        jobs.finish(publish_new_files(spark, f"{root}/incoming", target, f"{root}/ck"))
+    assert sorted(r["value"].decode() for r in target.read(spark).collect()) == ["new.csv", "old.csv"]
+
+
+def test_rows_later_than_allowed_raise(spark):
+    import pytest
+
+    root = scratch()
+    append(messages(spark, [line(degree="a")], seconds=[8 * 3600]), f"{root}/topic")
+    job = lambda: jobs.windowed_result_job(landed_messages(spark, f"{root}/topic"), jobs.count_window_aggregate("degree"),
+                                           f"{root}/out", f"{root}/ck")
+    jobs.finish(job())
+    late = messages(spark, [line(degree="b")], seconds=[0]).withColumn("msg_id", F.lit(9)).withColumn("kafka_offset", F.lit(9))
+    append(late, f"{root}/topic")
+    with pytest.raises(jobs.LateRows):
+        jobs.finish(job())
+
+
+def test_published_offsets_are_distinct(spark):
+    from postingflow.sources.topic import TopicTarget
+
+    target = TopicTarget("output", folder=f"{scratch()}/topic")
+    lines = spark.range(400).repartition(200).select(F.col("id").cast("string").alias("value"))
+    for batch_id in (0, 1, 1 << 23):
+        target.publish(lines, batch_id)
+    rows = target.read(spark)
+    assert rows.count() == rows.select("kafka_offset").distinct().count() == rows.select("msg_id").distinct().count() == 1200
