@@ -82,12 +82,28 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(counted.groupBy("word", "hash", "ending").agg(F.sum("n").alias("n")), "word-counts")
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The end of text and at most ``FREQUENT`` most frequent words.
+
+    They are cut off at a level of counts, found from the few hundred levels
+    there are, so no task and no driver has to rank words.
+    """
+    level = F.floor(8 * F.log2("n"))
+    words, lowest = 0, None
+    for at, n in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        words += n
+        if words > FREQUENT:
+            break
+        lowest = at
+    return counts.where((F.col("word") == F.lit(END)) | F.coalesce(level >= F.lit(lowest), F.lit(False)))
+
+
 class Vocabulary:
     """Frequent words with their classes and counts, and the totals of every class."""
 
     def __init__(self, counts: DataFrame):
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        frequent = counts.orderBy(F.col("word") != F.lit(END), F.desc("n"), "word").limit(FREQUENT).toPandas()
+        frequent = _frequent(counts).toPandas().sort_values(["n", "hash"], ascending=[False, True])
         names = [bytes(w) for w in frequent["word"]]
         self.total, self.distinct = int(total), int(distinct)
         self.place = {w: i for i, w in enumerate(names)}
