@@ -91,8 +91,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> RuleEnsemble:
     Null ids and labels are left out; repeated rows count as often as they
     occur. Without both labels the score is the share of label 1, or one half without any.
     """
-    chosen = labels.where("doc_id is not null and label is not null").orderBy(
-        F.xxhash64("doc_id"), "doc_id", "label").limit(MAX_LABELLED)
+    labels = labels.where("doc_id is not null and label is not null")
+    share = 0.9 * MAX_LABELLED / max(1, labels.count())
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))).limit(MAX_LABELLED)
     rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         F.col("label").cast("double").alias("label"), text_statistics(F.col("text")).alias("stats")), "labelled")
     total, positive = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
