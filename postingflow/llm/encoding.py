@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
-import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Spark runs one worker per core; threads inside each would only compete.
@@ -14,30 +17,41 @@ os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
 #: Words remembered per worker before the memory is emptied.
 REMEMBERED_WORDS = 1_200_000
-#: White space other than blanks and line feeds, which the pattern below does not cut at.
-_OTHER_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]")
-#: A word of letters, the stops after it, a single line feed before a word, or
-#: else everything up to the next white space.
-_WORD = re.compile(
-    r" ?[^\W\d_]+(?=[.,!]*(?:[ \n]|$))|(?<=[^\W\d_])[.,!]+(?=[ \n]|$)|(?<=[^ \n])\n(?=[^\W\d_])|[ \n]*[^ \n]+|[ \n]+")
+#: Characters of text cut into words at a time; a longer text is taken alone.
+CHUNK_CHARACTERS = 1 << 23
+#: White space and control characters other than blanks and line feeds. They include the mark below.
+_OTHER_SPACE = r"[^\PZ ]|[\x00-\x09\x0b-\x1f\x7f-\x{9f}]"
+_CUT = "\x1f"
 _PROBES = ("A  bc,\n\nd e.f", "x y.\nZ\n", " it's 12. ", "\n \n q!!")
 
 
+def _words(texts: pa.Array) -> pa.Array:
+    """Each text as a list of words that begin with the white space before them.
+
+    A single line feed before a letter, and stops between a letter and white
+    space, are words of their own.
+    """
+    for old, new in ((" ", _CUT + " "), ("\n", _CUT + "\n"), (" " + _CUT, " "), ("\n" + _CUT, "\n")):
+        texts = pc.replace_substring(texts, old, new)
+    texts = pc.replace_substring_regex(texts, _CUT + r"\n(\pL)", _CUT + "\n" + _CUT + r"\1")
+    texts = pc.replace_substring_regex(texts, r"(\pL)([.,!]+)" + _CUT, r"\1" + _CUT + r"\2" + _CUT)
+    return pc.split_pattern(texts, _CUT)
+
+
 class Encoder:
     """Encodes texts with a tokenizer file whose pieces never cross from a word to the next blank.
 
     Byte-level and word-level BPE tokenizers split a text at white space
-    before merging, so the ids of a text are those of its words, each with the
-    blanks before it, and of the stops after them. The constructor checks this on short probes, and texts with
-    unusual white space are encoded whole. Strings of special tokens are ordinary text.
+    before merging, so the ids of a text are those of its words. The constructor checks
+    this on short probes, and texts with unusual white space are encoded whole.
+    Strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
-        self._by_word = True
-        self._by_word = all(self.encode(p) == self._whole([p])[0] for p in _PROBES)
+        self._by_word = list(self._from_words(list(_PROBES))) == self._whole(_PROBES)
 
     @staticmethod
     @lru_cache(maxsize=2)
@@ -45,22 +59,44 @@ class Encoder:
         """The worker's encoder for a tokenizer file."""
         return Encoder(path)
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers; none for null."""
-        if not text:
-            return b""
-        if not self._by_word or _OTHER_SPACE.search(text):
-            return self._whole([text])[0]
-        parts = _WORD.findall(text)
-        try:
-            return b"".join(map(self._known.__getitem__, parts))
-        except KeyError:
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
-            new = [p for p in set(parts) if p not in self._known]
-            self._known.update(zip(new, self._whole(new)))
-            return b"".join(map(self._known.__getitem__, parts))
+    def _whole(self, texts: Iterable[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes()
+                for e in self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)]
+
+    def _from_words(self, texts: list[str]) -> Iterator[bytes]:
+        lists = _words(pa.array(texts, pa.large_string()))
+        coded = lists.flatten().dictionary_encode()
+        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known.clear()
+        new = [w for w in distinct if w not in self._known]
+        self._known.update(zip(new, self._whole(new)))
+        found = [self._known[w] for w in distinct]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        ends = np.concatenate(([0], np.cumsum(sizes[codes])))
+        # Each id's place among the distinct words' ids, for all texts at once.
+        places = np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
+        joined = ids[places].tobytes()
+        bounds = 4 * ends[lists.offsets.to_numpy()]
+        return (joined[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
+        waiting, size = [], 0
+        for text in texts:
+            text = text or ""
+            if waiting and size + len(text) > CHUNK_CHARACTERS:
+                yield from self._encoded(waiting)
+                waiting, size = [], 0
+            waiting.append(text)
+            size += len(text)
+        yield from self._encoded(waiting)
+
+    def _encoded(self, texts: list[str]) -> Iterator[bytes]:
+        unusual = pc.match_substring_regex(pa.array(texts, pa.large_string()), _OTHER_SPACE).to_pylist()
+        plain = [self._by_word and not u for u in unusual]
+        by_word = self._from_words([t for t, p in zip(texts, plain) if p])
+        for text, is_plain in zip(texts, plain):
+            yield next(by_word) if is_plain else self._whole([text])[0]

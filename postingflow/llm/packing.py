@@ -40,8 +40,8 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limit: int
         encoder, end = Encoder.of(tokenizer_path), np.array([end_id], "<u4").tobytes()
         for part in parts:
             rows = []
-            for doc, text in zip(part["doc_id"], part["text"]):
-                ids = encoder.encode(text) + end
+            for doc, encoded in zip(part["doc_id"], encoder.encode_all(part["text"])):
+                ids = encoded + end
                 for at in range(0, len(ids), 4 * limit):
                     piece = ids[at:at + 4 * limit]
                     rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)

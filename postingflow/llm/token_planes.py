@@ -71,8 +71,8 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, end_id: int, path: st
                                  "doc_ids": [doc_ids], "starts": [starts], "lengths": [lengths]})
 
         for frame in parts:
-            for doc, text in zip(frame["doc_id"].astype("Int64"), frame["text"]):
-                ids = encoder.encode(text) + end
+            for doc, encoded in zip(frame["doc_id"].astype("Int64"), encoder.encode_all(frame["text"])):
+                ids = encoded + end
                 index.append((None if doc is pd.NA else int(doc), position, len(ids) // 4))
                 position += len(ids) // 4
                 waiting += ids
