@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ os.environ["TOKENIZERS_PARALLELISM"] = "false"
 #: Words remembered per worker before the memory is emptied.
 REMEMBERED_WORDS = 1_200_000
 #: Characters of text cut into words at a time; a longer text is taken alone.
-CHUNK_CHARACTERS = 1 << 23
+CHUNK_CHARACTERS = 1 << 22
+#: New words encoded at a time.
+NEW_WORDS = 10_000
 #: White space and control characters other than blanks and line feeds. They include the mark below.
 _OTHER_SPACE = r"[^\PZ ]|[\x00-\x09\x0b-\x1f\x7f-\x{9f}]"
 _CUT = "\x1f"
@@ -50,7 +53,9 @@ class Encoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        # For each word, where its ids start (upper 32 bits) and how many there are.
+        self._known: dict[str, int] = {}
+        self._ids = bytearray()
         self._by_word = list(self._from_words(list(_PROBES))) == self._whole(_PROBES)
 
     @staticmethod
@@ -66,21 +71,29 @@ class Encoder:
     def _from_words(self, texts: list[str]) -> Iterator[bytes]:
         lists = _words(pa.array(texts, pa.large_string()))
         coded = lists.flatten().dictionary_encode()
-        distinct, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        starts, sizes = self._places(coded.dictionary.to_pylist())
+        codes = coded.indices.to_numpy()
+        per_word = sizes[codes]
+        ends = np.concatenate(([0], np.cumsum(per_word)))
+        # Each id's place among the remembered ids, for all texts at once.
+        places = np.repeat(starts[codes] - ends[:-1], per_word)
+        places += np.arange(ends[-1])
+        joined = np.frombuffer(self._ids, "<u4")[places].tobytes()
+        bounds = (4 * ends[lists.offsets.to_numpy()]).tolist()
+        return (joined[a:b] for a, b in pairwise(bounds))
+
+    def _places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start in the remembered ids, and how many there are."""
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [w for w in distinct if w not in self._known]
-        self._known.update(zip(new, self._whole(new)))
-        found = [self._known[w] for w in distinct]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts = np.cumsum(sizes) - sizes
-        ends = np.concatenate(([0], np.cumsum(sizes[codes])))
-        # Each id's place among the distinct words' ids, for all texts at once.
-        places = np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
-        joined = ids[places].tobytes()
-        bounds = 4 * ends[lists.offsets.to_numpy()]
-        return (joined[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+            self._known, self._ids = {}, bytearray()
+        places = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(places < 0)
+        for at in range(0, len(new), NEW_WORDS):
+            some = new[at:at + NEW_WORDS].tolist()
+            for i, ids in zip(some, self._whole(words[i] for i in some)):
+                places[i] = self._known[words[i]] = len(self._ids) // 4 << 32 | len(ids) // 4
+                self._ids += ids
+        return places >> 32, places & 0xFFFFFFFF
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""

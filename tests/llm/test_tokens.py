@@ -26,9 +26,9 @@ def encoded(name, text, end):
 @pytest.mark.parametrize("name", FILES)
 def test_encoding_by_word_equals_encoding_whole(name, odd_docs):
     tricky = ["a\t  b  c", "  x  \n\n y ", "it's. don't, 'tis!\n\nB \nC d.,! f.-, ..a", "½. b². x́. é,"]
-    encoder = Encoder(path_of(name))
-    for text in tricky + [r.text for r in odd_docs.collect()]:
-        assert encoder.encode(text) + b"\1\0\0\0" == encoded(name, text, 1)
+    texts = tricky + ["a \n b", "c..d,\ne\x1ff", "1.\n2\u2003g", None] + [r.text for r in odd_docs.collect()]
+    found = list(Encoder(path_of(name)).encode_all(texts))
+    assert [ids + b"\1\0\0\0" for ids in found] == [encoded(name, text, 1) for text in texts]
 
 
 def test_every_id_is_packed_once(odd_docs, no_docs):
