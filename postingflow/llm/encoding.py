@@ -19,7 +19,7 @@ os.environ["TOKENIZERS_PARALLELISM"] = "false"
 #: Words remembered per worker before the memory is emptied.
 REMEMBERED_WORDS = 1_200_000
 #: Characters of text cut into words at a time; a longer text is taken alone.
-CHUNK_CHARACTERS = 1 << 22
+CHUNK_CHARACTERS = 1 << 23
 #: New words encoded at a time.
 NEW_WORDS = 10_000
 #: White space and control characters other than blanks and line feeds. They include the mark below.
@@ -31,13 +31,13 @@ _PROBES = ("A  bc,\n\nd e.f", "x y.\nZ\n", " it's 12. ", "\n \n q!!")
 def _words(texts: pa.Array) -> pa.Array:
     """Each text as a list of words that begin with the white space before them.
 
-    A single line feed before a letter, and stops between a letter and white
-    space, are words of their own.
+    A single line feed before a letter, and ASCII punctuation but apostrophes
+    between a letter and white space, are words of their own.
     """
     for old, new in ((" ", _CUT + " "), ("\n", _CUT + "\n"), (" " + _CUT, " "), ("\n" + _CUT, "\n")):
         texts = pc.replace_substring(texts, old, new)
     texts = pc.replace_substring_regex(texts, _CUT + r"\n(\pL)", _CUT + "\n" + _CUT + r"\1")
-    texts = pc.replace_substring_regex(texts, r"(\pL)([.,!]+)" + _CUT, r"\1" + _CUT + r"\2" + _CUT)
+    texts = pc.replace_substring_regex(texts, r"(\pL)([!-&(-/:-@[-`{-~]+)" + _CUT, r"\1" + _CUT + r"\2" + _CUT)
     return pc.split_pattern(texts, _CUT)
 
 
