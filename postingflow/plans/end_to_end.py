@@ -9,7 +9,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postingflow.operators import lexicon as lexicon_ops
 from postingflow.sources.topic import TopicTarget, landed_messages
 from postingflow.streaming import jobs
 from postingflow.streaming.files import publish_new_files
@@ -21,33 +20,29 @@ RESULT_TOPIC = "output"
 def files_to_report(
     spark: SparkSession,
     folder: str,
-    lexicon: DataFrame,
+    analysis: Callable[[DataFrame], DataFrame],
     root: str,
     since=None,
     after_publish: Callable[[str], None] | None = None,
     lateness: str = jobs.DEFAULT_LATENESS,
 ) -> DataFrame:
-    """Runs watcher -> keyword window job -> archive writer once over what
+    """Runs watcher -> windowed analysis -> archive writer once over what
     is available and returns the archived result lines.
 
-    ``after_publish`` is called with the posting topic's folder once the
-    watcher has published, before the analysis reads it.
+    ``analysis`` is any windowed aggregate of ``streaming.jobs``: salary means,
+    keyword counts, or counts per degree or district. ``after_publish`` is
+    called with the posting topic's folder once the watcher has published,
+    before the analysis reads it.
     """
     posting_topic = TopicTarget(POSTING_TOPIC, folder=f"{root}/topic-{POSTING_TOPIC}")
     result_topic = TopicTarget(RESULT_TOPIC, folder=f"{root}/topic-{RESULT_TOPIC}")
     jobs.finish(publish_new_files(spark, folder, posting_topic, f"{root}/checkpoint-watch", since=since))
     if after_publish is not None:
         after_publish(posting_topic.folder)
-    effective = lexicon_ops.effective_lexicon(lexicon)
     messages = landed_messages(spark, posting_topic.folder)
     jobs.finish(
         jobs.windowed_result_job(
-            messages,
-            jobs.keyword_window_aggregate(effective),
-            f"{root}/keyword-windows",
-            f"{root}/checkpoint-keywords",
-            target=result_topic,
-            lateness=lateness,
+            messages, analysis, f"{root}/windows", f"{root}/checkpoint-windows", target=result_topic, lateness=lateness
         )
     )
     starts = spark.createDataFrame([], "kafka_partition int, start_offset long")

@@ -10,16 +10,19 @@ checkpoint instead of starting over.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow.operators import feed
+from postingflow.operators.crawls import CURRENT_COLUMNS
+from postingflow.operators.lexicon import effective_lexicon
 from postingflow.session import fresh_dir
-from postingflow.sources.tables import CONSUMER_COMMITS, FEED_MESSAGES, POSTING_CURRENT, read_table
+from postingflow.sources.tables import CONSUMER_COMMITS, FEED_MESSAGES, LEXICON, POSTING_CURRENT, read_table
 from postingflow.sources.topic import TopicTarget, landed_messages
 from postingflow.sources.versioned import BucketedTable
-from postingflow.streaming import jobs
-from postingflow.operators.crawls import CURRENT_COLUMNS
+from postingflow.streaming import arrival, jobs
 
 POSTING_TOPIC = "test"
 RESULT_TOPIC = "output"
@@ -128,17 +131,12 @@ def sink_text_archive(spark: SparkSession, data_dir: str, topic: str = POSTING_T
     return spark.read.option("lineSep", "\n").text(f"{root}/archive").select("value")
 
 
-def arrival_window_count_by_degree(spark: SparkSession, data_dir: str, root: str | None = None,
-                                   settle_seconds: int = 12) -> DataFrame:
-    """Live postings per degree in 5-second windows of arrival time, each
-    window emitted once by the clock. Runs the live job over the topic until
+def _arrival_report(spark: SparkSession, results: DataFrame, root: str | None, settle_seconds: int = 12) -> DataFrame:
+    """Runs a live arrival-time report, its lines sent to topic output, until
     everything has arrived and the clock has closed the open windows."""
-    import time
-
-    from postingflow.streaming.arrival import arrival_window_job
-
     root = root or fresh_dir(spark, "arrival-windows")
-    q = arrival_window_job(table_stream(spark, data_dir, FEED_MESSAGES), "degree", f"{root}/counts", f"{root}/checkpoint")
+    target = TopicTarget(RESULT_TOPIC, folder=f"{root}/topic-{RESULT_TOPIC}")
+    q = arrival.arrival_window_job(results, f"{root}/results", f"{root}/checkpoint", target)
     # The clock keeps scheduling empty batches, so wait on the status rather
     # than for the query to drain: input seen, none left, windows timed out.
     idle_since, seen = None, False
@@ -156,6 +154,23 @@ def arrival_window_count_by_degree(spark: SparkSession, data_dir: str, root: str
         q.stop()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.schema("window_start timestamp, key string, n long").parquet(f"{root}/counts").select(
-        "window_start", F.col("key").alias("degree"), "n"
-    )
+    return jobs.read_batches(spark, f"{root}/results").select(*results.columns)
+
+
+def arrival_window_count_by_degree(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live postings per degree in 5-second windows of arrival time, each
+    window emitted once by the clock."""
+    messages = table_stream(spark, data_dir, FEED_MESSAGES)
+    return _arrival_report(spark, arrival.arrival_counts(messages, "degree"), root).drop("line")
+
+
+def arrival_window_avg_salary_by_area(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live mean salary bounds per district in 5-second windows of arrival time."""
+    return _arrival_report(spark, arrival.arrival_salaries(table_stream(spark, data_dir, FEED_MESSAGES)), root)
+
+
+def arrival_window_keyword_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live keyword counts in 5-second windows of arrival time."""
+    effective = effective_lexicon(read_table(spark, data_dir, LEXICON))
+    return _arrival_report(
+        spark, arrival.arrival_keywords(table_stream(spark, data_dir, FEED_MESSAGES), effective), root)

@@ -145,17 +145,27 @@ def windowed_result_job(
     may post-process the closed windows of a batch (a per-window top-k, for
     instance). Each emitted row's ``line`` is published to ``target``.
     """
-    result = aggregate(watermarked(messages, lateness))
+    return result_job(aggregate(watermarked(messages, lateness)), results_path, checkpoint, target, available_now, finish)
+
+
+def result_job(results: DataFrame, results_path: str, checkpoint: str, target: TopicTarget | None = None,
+               available_now: bool = True, finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Writes result rows to a table and their ``line`` to ``target``, batch by batch.
+
+    A batch without results leaves no folder, except the first: it makes the
+    table readable. Otherwise an idle live job would add a folder every second.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out = finish(batch) if finish else batch
         out.persist()
-        out.write.mode("overwrite").parquet(batch_dir(results_path, run_name(batch.sparkSession, checkpoint), batch_id))
-        if target is not None and "line" in out.columns:
-            target.publish(out.select(F.col("line").alias("value")), batch_id)
+        if batch_id == 0 or not out.isEmpty():
+            out.write.mode("overwrite").parquet(batch_dir(results_path, run_name(batch.sparkSession, checkpoint), batch_id))
+            if target is not None and "line" in out.columns:
+                target.publish(out.select(F.col("line").alias("value")), batch_id)
         out.unpersist()
 
-    return _start(result, checkpoint, available_now, handle)
+    return _start(results, checkpoint, available_now, handle)
 
 
 def salary_window_aggregate(messages: DataFrame) -> DataFrame:

@@ -3,30 +3,46 @@
 import tempfile
 import time
 
-from postingflow.sources.topic import landed_messages
-from postingflow.streaming.arrival import arrival_window_job
+import pytest
+
+from postingflow.sources.topic import TopicTarget, landed_messages
+from postingflow.streaming import arrival, jobs
 from tests.helpers import line, messages
 
+VALUES = [
+    line(degree="本科", area="海淀", salary="1万-2万", job_name="Python", job_type="IT"),
+    line(degree="本科", area="海淀", salary="2万-4万", job_name="Python", job_type="IT"),
+    line(degree="硕士", area="朝阳", salary="面议", job_name="Java", job_type=" IT"),
+]
+
+
+def keyword_results(topic):
+    words = topic.sparkSession.createDataFrame([("开发", 5, "n")], "word string, freq long, tag string")
+    return arrival.arrival_keywords(topic, words)
+
 
-def test_idle_topic_flushes_each_key_once(spark):
+@pytest.mark.parametrize("report, columns, expected", [
+    (lambda topic: arrival.arrival_counts(topic, "degree"), ["degree", "n"], [("本科", 2), ("硕士", 1)]),
+    (arrival.arrival_salaries, ["area", "avg_min", "avg_max"], [("朝阳", -1.0, -1.0), ("海淀", 15000.0, 30000.0)]),
+    (keyword_results, ["token", "n"], [(" ", 1), ("IT", 1), ("Java", 1), ("PythonIT", 2)]),
+])
+def test_idle_topic_flushes_each_key_once(spark, report, columns, expected):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    values = [line(degree="本科"), line(degree="本科"), line(degree="硕士")]
-    messages(spark, values).coalesce(1).write.parquet(f"{root}/topic")
-    q = arrival_window_job(landed_messages(spark, f"{root}/topic"), "degree", f"{root}/out", f"{root}/ck")
+    messages(spark, VALUES).coalesce(1).write.parquet(f"{root}/topic")
+    target = TopicTarget("output", folder=f"{root}/output")
+    q = arrival.arrival_window_job(report(landed_messages(spark, f"{root}/topic")), f"{root}/out", f"{root}/ck", target)
+    rows = []
     try:
         deadline = time.time() + 90
-        rows = []
-        while time.time() < deadline:
-            time.sleep(3)
-            try:
-                rows = spark.read.schema("window_start timestamp, key string, n long").parquet(f"{root}/out").collect()
-            except Exception:
-                rows = []
-            if len(rows) >= 2:
-                break
+        while len(rows) < len(expected) and time.time() < deadline and q.exception() is None:
+            time.sleep(2)
+            if any(p["batchId"] > 0 for p in q.recentProgress):
+                rows = jobs.read_batches(spark, f"{root}/out").collect()
         time.sleep(4)
-        rows = spark.read.schema("window_start timestamp, key string, n long").parquet(f"{root}/out").collect()
+        rows = jobs.read_batches(spark, f"{root}/out").collect()
     finally:
         q.stop()
-    assert sorted((r["key"], r["n"]) for r in rows) == [("本科", 2), ("硕士", 1)]
+    assert sorted(tuple(r[c] for c in columns) for r in rows) == expected
     assert len({r["window_start"] for r in rows}) == 1
+    sent = [bytes(r["value"]).decode() for r in target.read(spark).collect()]
+    assert sorted(sent) == sorted(r["line"] for r in rows)
