@@ -33,7 +33,7 @@ def test_no_python_and_no_single_partition(spark, sf001, name):
 def test_filters_and_pruning_reach_the_scan(spark, sf001):
     text = plan_text(batch.avg_salary_by_area(spark, sf001))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,test), IsNotNull(value)]" in text
-    assert "ReadSchema: struct<msg_id:bigint,topic:string,value:binary>" in text
+    assert "ReadSchema: struct<topic:string,value:binary>" in text
 
 
 def test_partial_aggregation_before_shuffle(spark, sf001):
