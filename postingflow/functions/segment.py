@@ -13,10 +13,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import lru_cache
+
+import numpy as np
 
 RUN_RE = re.compile("([一-龥]+)|([A-Za-z0-9]+)|([^一-龥A-Za-z0-9]+)")
 CJK_WORD_RE = re.compile("^[一-龥]+$")
+CJK_RUN_RE = re.compile("[一-龥]+")
 
 
 @dataclass
@@ -34,10 +39,44 @@ class Dictionary:
         return cls(cjk, int(total), int(min_freq), max((len(w) for w in cjk), default=1))
 
 
-def cut_with_candidates(run: str, words: dict[str, int], total: int, min_freq: int) -> list[str]:
-    """Best cut of one CJK run given only the dictionary words found in it."""
-    d = Dictionary(words, total, min_freq, max((len(w) for w in words), default=1))
-    return _cut_cjk(run, d)
+@dataclass(frozen=True)
+class DictionaryFile:
+    """A dictionary in one file: its CJK words in code point order, each padded
+    to ``width`` characters, then their frequencies.
+
+    Workers map the file into memory and look up the pieces of their own texts,
+    so what a worker holds does not grow with the dictionary.
+    """
+
+    name: str
+    count: int
+    width: int
+    total: int
+    min_freq: int
+
+    @staticmethod
+    def block(words: list[str], width: int) -> bytes:
+        return np.array(words, dtype=f"<U{width}").tobytes()
+
+    def words_in(self, path: str, texts: Iterable[str]) -> Dictionary:
+        """The words of the dictionary file at ``path`` that occur in ``texts``."""
+        runs = {run for text in texts for run in CJK_RUN_RE.findall(text)}
+        pieces = list({run[i:j] for run in runs for i in range(len(run))
+                       for j in range(i + 1, min(i + self.width, len(run)) + 1)})
+        found = {}
+        if pieces and self.count:
+            words, freqs = _mapped(path, self.count, self.width)
+            wanted = np.array(pieces, dtype=words.dtype)
+            at = np.minimum(np.searchsorted(words, wanted), self.count - 1)
+            known = words[at] == wanted
+            found = dict(zip(wanted[known].tolist(), freqs[at[known]].tolist()))
+        return Dictionary(found, self.total, self.min_freq, self.width)
+
+
+@lru_cache(maxsize=4)
+def _mapped(path: str, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    words = np.memmap(path, dtype=f"<U{width}", mode="r", shape=count)
+    return words, np.memmap(path, dtype="<i8", mode="r", offset=words.nbytes, shape=count)
 
 
 def _cut_cjk(run: str, d: Dictionary) -> list[str]:

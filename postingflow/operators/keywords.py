@@ -1,61 +1,68 @@
 """Keyword tokens of posting titles and industries, and reports over them.
 
 ``with_tokens`` segments ``job_name || job_type`` in an Arrow-batched pandas
-UDF; the dictionary travels once per executor as a broadcast variable whose
-size is checked first. Everything after segmentation (explode, counts,
+UDF; the dictionary travels once per executor as a file that workers map into
+memory, whatever its size. Everything after segmentation (explode, counts,
 rankings, pairs, graphs) is JVM-side DataFrame work.
 """
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
+from itertools import batched
+
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postingflow.functions.segment import Dictionary, segment
+from postingflow.functions.segment import DictionaryFile, segment
 from postingflow.functions.text import is_word_token, result_line, utc_day
-from postingflow.session import ship_package
 from postingflow.operators.counts import WINDOW_SECONDS
-
-# The most dictionary words shipped to every executor; a larger dictionary
-# would not fit comfortably in each Python worker.
-MAX_BROADCAST_WORDS = 2_000_000
+from postingflow.session import fresh_dir, ship_package, write_file
 
 _CJK_ONLY = "^[一-龥]+$"
 
 
-def dictionary_stats(effective: DataFrame):
-    """Total and least frequency of the lexicon, the number of CJK words and
-    the longest CJK word, in one small aggregate."""
+def ship_dictionary(spark: SparkSession, effective: DataFrame) -> DictionaryFile:
+    """Sends the CJK words of an effective lexicon to every executor as one file.
+
+    Only words made of CJK characters can be pieces of a cut; total and least
+    frequency come from the whole lexicon. The words are sorted by Spark and
+    pass through here in blocks.
+    """
     cjk = F.col("word").rlike(_CJK_ONLY)
-    return effective.agg(
-        F.sum("freq").alias("total"),
-        F.min("freq").alias("minf"),
-        F.count_if(cjk).alias("cjk"),
-        F.max(F.when(cjk, F.length("word"))).alias("maxlen"),
+    stats = effective.agg(
+        F.coalesce(F.sum("freq"), F.lit(1)).alias("total"),
+        F.coalesce(F.min("freq"), F.lit(1)).alias("least"),
+        F.count_if(cjk).alias("count"),
+        F.coalesce(F.max(F.when(cjk, F.length("word"))), F.lit(1)).alias("width"),
     ).first()
 
+    def blocks() -> Iterator[bytes]:
+        freqs = array("q")
+        for rows in batched(effective.where(cjk).select("word", "freq").orderBy("word").toLocalIterator(), 100_000):
+            freqs.extend(r["freq"] for r in rows)
+            yield DictionaryFile.block([r["word"] for r in rows], stats["width"])
+        yield freqs.tobytes()
 
-def broadcast_dictionary(spark: SparkSession, effective: DataFrame, stats=None):
-    """Broadcast the CJK words of an effective lexicon; callers check the size.
+    path = f"{fresh_dir(spark, 'dictionary')}.words"
+    write_file(spark, path, blocks())
+    spark.sparkContext.addFile(path)
+    return DictionaryFile(path.rsplit("/", 1)[1], stats["count"], stats["width"], stats["total"], stats["least"])
 
-    Only words made of CJK characters can be pieces of a cut; total and
-    minimum frequency come from the whole lexicon.
-    """
-    stats = stats or dictionary_stats(effective)
-    words = {r["word"]: r["freq"] for r in effective.filter(F.col("word").rlike(_CJK_ONLY)).select("word", "freq").toLocalIterator()}
-    return spark.sparkContext.broadcast(Dictionary.build(words, stats["total"] or 1, stats["minf"] or 1))
 
-
-def segmenter(dictionary_bc):
-    """A pandas UDF ``text -> array<string>`` closed over the broadcast."""
+def segmenter(dictionary: DictionaryFile):
+    """A pandas UDF ``text -> array<string>`` that cuts texts by a shipped dictionary."""
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def segment_text(texts: pd.Series) -> pd.Series:
         # Titles repeat heavily: segment each distinct text of the batch once.
-        d = dictionary_bc.value
-        cuts = {t: segment(t, d) for t in texts.dropna().unique()}
+        distinct = texts.dropna().unique()
+        words = dictionary.words_in(SparkFiles.get(dictionary.name), distinct)
+        cuts = {t: segment(t, words) for t in distinct}
         return texts.map(lambda t: cuts.get(t) if t is not None else None)
 
     # Spark filters on the array's size before exploding it; for a deterministic
@@ -63,91 +70,16 @@ def segmenter(dictionary_bc):
     return segment_text.asNondeterministic()
 
 
-RUN_RE = "[一-龥]+|[A-Za-z0-9]+|[^一-龥A-Za-z0-9]+"
-
-
-def tokens_by_join(texts: DataFrame, effective: DataFrame, key: str, stats) -> DataFrame:
-    """``key, tokens`` without shipping the dictionary: for dictionaries too
-    large to broadcast.
-
-    Texts are cut into runs; every substring of a CJK run up to the longest
-    word is joined with the lexicon (a shuffle join on the word), and each
-    run is cut by the same maximum-product rule from its candidate words in
-    ``applyInPandas`` (one small group per text). Tokens are put back in
-    order per ``key``.
-    """
-    total, minf, maxlen = int(stats["total"] or 1), int(stats["minf"] or 1), int(stats["maxlen"] or 1)
-    runs = texts.select(key, F.posexplode(F.regexp_extract_all("_text", F.lit(RUN_RE), 0)).alias("_ri", "_run"))
-    is_cjk = F.col("_run").rlike(_CJK_ONLY)
-    plain = runs.filter(~is_cjk).select(key, "_ri", F.lit(0).alias("_pi"), F.col("_run").alias("token"))
-    cjk = runs.filter(is_cjk)
-    pieces = cjk.select(
-        key, "_ri", "_run",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.sequence(F.lit(1), F.length("_run")),
-                    lambda i: F.transform(
-                        F.sequence(F.lit(1), F.least(F.lit(maxlen), F.length("_run") - i + 1)),
-                        lambda n: F.substring("_run", i, n),
-                    ),
-                )
-            )
-        ).alias("word"),
-    )
-    words = effective.filter(F.col("word").rlike(_CJK_ONLY)).select("word", "freq")
-    found = pieces.join(words, "word").select(key, "_ri", "word", "freq")
-    groups = cjk.select(key, "_ri", "_run", F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("freq"))
-    candidates = groups.unionByName(found.withColumn("_run", F.lit(None).cast("string")))
-    key_type = texts.schema[key].dataType.simpleString()
-
-    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        from postingflow.functions.segment import cut_with_candidates
-
-        keys, ris, pis, toks = [], [], [], []
-        for ri, part in pdf.groupby("_ri", sort=False):
-            run = part["_run"].dropna().iloc[0]
-            cands = part.dropna(subset=["word"])
-            ws = {w: int(f) for w, f in zip(cands["word"], cands["freq"])}
-            for pi, tok in enumerate(cut_with_candidates(run, ws, total, minf)):
-                keys.append(part[key].iloc[0])
-                ris.append(ri)
-                pis.append(pi)
-                toks.append(tok)
-        return pd.DataFrame({key: keys, "_ri": ris, "_pi": pis, "token": toks})
-
-    # One group per text: all of its CJK runs are cut in one call.
-    cut_rows = candidates.groupBy(key).applyInPandas(cut, schema=f"{key} {key_type}, _ri int, _pi long, token string")
-    ordered = plain.withColumn("_pi", F.col("_pi").cast("long")).unionByName(cut_rows)
-    return ordered.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_ri", "_pi", "token"))), lambda x: x["token"]).alias("tokens")
-    )
-
-
 def keyword_text(postings: DataFrame) -> Column:
     return F.concat(F.col("job_name"), F.col("job_type"))
 
 
-def with_tokens(postings: DataFrame, effective: DataFrame, text: Column | None = None,
-                max_broadcast_words: int = MAX_BROADCAST_WORDS, key: str = "msg_id") -> DataFrame:
-    """Postings with a ``tokens`` array column (title followed by industry).
-
-    A dictionary of at most ``max_broadcast_words`` CJK words is broadcast
-    to an Arrow-batched UDF; a larger one is joined instead
-    (``tokens_by_join``), keyed by ``key``.
-    """
+def with_tokens(postings: DataFrame, effective: DataFrame, text: Column | None = None) -> DataFrame:
+    """Postings with a ``tokens`` array column (title followed by industry)."""
     spark = postings.sparkSession
     ship_package(spark)
-    text = text if text is not None else keyword_text(postings)
-    stats = dictionary_stats(effective)
-    if stats["cjk"] <= max_broadcast_words:
-        udf = segmenter(broadcast_dictionary(spark, effective, stats))
-        return postings.withColumn("tokens", udf(text))
-    texts = postings.select(key, text.alias("_text"))
-    tokens = tokens_by_join(texts, effective, key, stats)
-    return postings.join(tokens, key, "left").withColumn(
-        "tokens", F.when(text.isNull(), F.lit(None)).otherwise(F.coalesce("tokens", F.array().cast("array<string>")))
-    )
+    udf = segmenter(ship_dictionary(spark, effective))
+    return postings.withColumn("tokens", udf(text if text is not None else keyword_text(postings)))
 
 
 def explode_tokens(tokenized: DataFrame, keep: list[str]) -> DataFrame:

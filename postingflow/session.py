@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -67,11 +68,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared folder, for one run of a job."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """An unused path below the shared folder, for one run of a job."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def write_file(spark: SparkSession, target: str, blocks: Iterable[bytes]) -> None:
+    """Writes one file through the Hadoop file system (local, HDFS or object store alike)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        for block in blocks:
+            out.write(bytearray(block))
+    finally:
+        out.close()
 
 
 _SHIPPED: set[str] = set()
@@ -82,8 +91,7 @@ def ship_package(spark: SparkSession) -> None:
 
     Python UDFs refer to their helper modules by name, so executors need the
     package. Once per application it is zipped in memory, written to the
-    shared folder through the Hadoop file system (local, HDFS or object
-    store alike) and added with ``addPyFile``, like ``--py-files`` at submit
+    shared folder and added with ``addPyFile``, like ``--py-files`` at submit
     time.
     """
     import io
@@ -102,12 +110,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     target = f"{shared_dir(spark)}/pyfiles-{uuid.uuid4().hex[:12]}/postingflow.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
-    try:
-        out.write(bytearray(buf.getvalue()))
-    finally:
-        out.close()
+    write_file(spark, target, [buf.getvalue()])
     sc.addPyFile(target)
     _SHIPPED.add(app)

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from postingflow.functions.segment import Dictionary, segment
 from postingflow.plans import batch
 from postingflow.plans.sql import reference_sql
@@ -122,16 +124,24 @@ def test_textrank_matches_power_iteration(spark, sf001, truth):
     assert [r["token"] for r in got][:10] == [nodes[i] for i in order][:10]
 
 
-def test_join_path_equals_broadcast_path(spark, sf001):
-    from postingflow.operators import keywords, lexicon
-    from postingflow.operators.postings import parse_postings
+def test_shipped_dictionary_cuts_like_one_in_memory(spark):
+    """Words of different lengths, out of order, and texts without any of them (made up)."""
+    from postingflow.operators import keywords
+
+    words = [("开发工程师", 3), ("数据", 50), ("开发", 40), ("python", 9), ("工程师", 30), ("龥", 2), ("一", 4)]
+    texts = ["数据开发工程师", "一龥", "python 3", "", None, "未知", "高级数据一开发"]
+    rows = spark.createDataFrame([(t,) for t in texts], "job_name string")
+    for lexicon in (words, words[3:4], []):
+        effective = spark.createDataFrame(lexicon, "word string, freq long")
+        known = Dictionary.build(dict(lexicon), sum(f for _, f in lexicon) or 1, min((f for _, f in lexicon), default=1))
+        got = keywords.with_tokens(rows, effective, text=F.col("job_name")).collect()
+        assert {r["job_name"]: r["tokens"] for r in got} == {t: segment(t, known) for t in texts}
+
 
-    # the first thousand messages keep the per-text groups of the join path quick
-    posts = parse_postings(spark.read.parquet(f"{sf001}/feed_messages.parquet").filter("msg_id <= 1000")).rows
-    eff = lexicon.effective_lexicon(spark.read.parquet(f"{sf001}/lexicon.parquet"))
-    small = keywords.with_tokens(posts, eff).select("msg_id", "tokens")
-    large = keywords.with_tokens(posts, eff, max_broadcast_words=0).select("msg_id", "tokens")
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+def test_each_posting_is_segmented_once(spark, sf001):
+    for report in (batch.keyword_count, batch.keyword_daily_trend, batch.explode_keywords):
+        plan = report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
 
 
 def _day(ts):
