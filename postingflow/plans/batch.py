@@ -332,15 +332,12 @@ def textrank_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _title_tokens(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    tok = keywords.with_tokens(rows, _effective(spark, data_dir), text=F.col("job_name"))
-    return tok.select("msg_id", "tokens")
+    return keywords.with_tokens(rows, _effective(spark, data_dir), text=F.col("job_name"))
 
 
 def salary_by_title_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted-salary means per title keyword: which skills and roles pay more."""
-    salaried = _salaried(spark, data_dir)
-    tok = keywords.with_tokens(salaried, _effective(spark, data_dir), text=F.col("job_name"))
-    return keywords.salary_by_keyword(tok)
+    return keywords.salary_by_keyword(_title_tokens(spark, data_dir, _salaried(spark, data_dir)))
 
 
 def salary_regression_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -348,8 +345,8 @@ def salary_regression_model(spark: SparkSession, data_dir: str, model_path: str
     categorical fields and title tokens; the fitted model is saved."""
     from postingflow.operators import models
 
-    salaried = _salaried(spark, data_dir)
-    examples = models.salary_examples(salaried, _title_tokens(spark, data_dir, salaried.filter(~F.col("rejected"))))
+    accepted = _salaried(spark, data_dir).filter(~F.col("rejected"))
+    examples = models.salary_examples(_title_tokens(spark, data_dir, accepted))
     model, _, test = models.fit_salary_model(examples)
     model.write().overwrite().save(model_path or fresh_dir(spark, "salary-model"))
     return models.predict_salary(model, test)
@@ -360,10 +357,10 @@ def title_topic_clusters(spark: SparkSession, data_dir: str, k: int = 16) -> Dat
     with each cluster's most frequent title token as its label."""
     from postingflow.operators import models
 
-    postings = _postings(spark, data_dir)
-    tokens = _title_tokens(spark, data_dir, postings)
+    # Every pass of the clustering reads the tokens again.
+    tokens = _title_tokens(spark, data_dir, _postings(spark, data_dir)).select("msg_id", "tokens").checkpoint()
     clusters = models.title_clusters(tokens, k)
-    words = keywords.word_tokens(tokens.join(clusters, "msg_id").select("cluster", F.explode("tokens").alias("token")))
+    words = keywords.word_tokens(clusters.select("cluster", F.explode("tokens").alias("token")))
     label = keywords.top_per_group(keywords.keyword_count(words, "cluster"), ["cluster"], 1).select(
         "cluster", F.col("token").alias("label")
     )

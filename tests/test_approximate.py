@@ -1,6 +1,7 @@
 """Approximate and random reports against their stated error bounds."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -96,6 +97,19 @@ def test_near_duplicates_precision_and_recall(spark, sf001):
     assert len(high & set(keys)) >= 0.95 * len(high)
 
 
+def test_title_clusters_cover_all_postings_with_their_commonest_word(spark, sf001):
+    rows = batch.title_topic_clusters(spark, sf001).collect()
+    postings = {i for (i,) in duckdb_rows(sf001, reference_sql("parse_postings"), ["msg_id"])}
+    assert len(rows) == len(postings) and {r["msg_id"] for r in rows} == postings
+    cluster = {r["msg_id"]: r["cluster"] for r in rows}
+    assert 1 < len(set(cluster.values())) <= 16
+    counts = defaultdict(Counter)
+    for r in batch._title_tokens(spark, sf001, batch._postings(spark, sf001)).select("msg_id", "tokens").collect():
+        counts[cluster[r["msg_id"]]].update(t for t in r["tokens"] if re.search("[A-Za-z0-9一-龥]", t))
+    for c, label in {(r["cluster"], r["label"]) for r in rows}:
+        assert label == min(counts[c], key=lambda t: (-counts[c][t], t), default=None)
+
+
 def test_salary_model_beats_area_means(spark, sf001):
     pred = batch.salary_regression_model(spark, sf001).cache()
     sal = batch._salaried(spark, sf001).filter(~F.col("rejected")).select(
