@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from postingflow.llm import (
     adaptive_rules, language_id, language_model, leaks, packing, rule_ensemble, sharding, simhash, token_planes, url_trust,
+    whitening,
 )
-from postingflow.llm.tables import crc_remainder, fresh_path, table
+from postingflow.llm.tables import crc_remainder, fresh_path, stored, table
 
 URL_RULES = [
     url_trust.Rule("allow", "com/"),
@@ -105,3 +106,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.balanced_shards(table(spark, data_dir, "documents"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding on the eight leading components, scaled to variance one.
+
+    Entries count in steps of 1/1024, so that sums over any number of rows are exact.
+    ``deviation`` is null where it needs more than 64 bits.
+    """
+    usable = whitening.usable_vectors(table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
+    steps = stored(usable.select("vec_id", F.transform(
+        "vector", lambda c: F.floor(c.cast("double") * 1024).cast("bigint") + 100_000).alias("vector")), "embedding-steps")
+    whitener = whitening.fit_whitener(steps, components=8)
+    n, sums = F.lit(whitener.n).cast("bigint"), F.array(*[F.lit(int(s)).cast("bigint") for s in whitener.sums])
+    squares = F.zip_with("vector", sums, lambda x, s: F.try_multiply(n * x - s, n * x - s))
+    deviation = F.aggregate(squares, F.lit(0).cast("bigint"), F.try_add)
+    projected = stored(whitener.project(steps.withColumn("deviation", deviation)).drop("vector"), "whitened")
+    error = whitening.identity_error(projected)
+    explained = F.array(*map(F.lit, whitener.explained)).cast("array<double>")
+    return projected.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
