@@ -92,6 +92,8 @@ def vectors_of(diagonal: np.ndarray, off: np.ndarray, values: np.ndarray) -> np.
 
 def leading_components(covariance: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``n`` greatest eigenvalues above zero, and their unit vectors as rows."""
+    if not len(covariance):
+        return np.zeros(0), np.zeros((0, 0))
     diagonal, off, q = tridiagonal(covariance)
     values = leading_values(diagonal, off, min(n, len(diagonal)))
     values = values[values > len(diagonal) * _TINY * max(np.trace(covariance), 0)]
