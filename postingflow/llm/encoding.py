@@ -16,10 +16,11 @@ from tokenizers import Tokenizer
 # Spark runs one worker per core; threads inside each would only compete.
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
-#: Words remembered per worker before the memory is emptied.
-REMEMBERED_WORDS = 1_200_000
+#: Bytes of remembered words per worker before its memory is emptied, and what a word takes besides its text.
+REMEMBERED_BYTES = 96 << 20
+_WORD_BYTES = 160
 #: Characters of text cut into words at a time; a longer text is taken alone.
-CHUNK_CHARACTERS = 1 << 23
+CHUNK_CHARACTERS = 1 << 20
 #: New words encoded at a time.
 NEW_WORDS = 10_000
 #: White space and control characters other than blanks and line feeds. They include the mark below.
@@ -56,6 +57,7 @@ class Encoder:
         # For each word, where its ids start (upper 32 bits) and how many there are.
         self._known: dict[str, int] = {}
         self._ids = bytearray()
+        self._characters = 0
         self._by_word = list(self._from_words(list(_PROBES))) == self._whole(_PROBES)
 
     @staticmethod
@@ -84,8 +86,8 @@ class Encoder:
 
     def _places(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where each word's ids start in the remembered ids, and how many there are."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known, self._ids = {}, bytearray()
+        if _WORD_BYTES * len(self._known) + len(self._ids) + self._characters > REMEMBERED_BYTES:
+            self._known, self._ids, self._characters = {}, bytearray(), 0
         places = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
         new = np.flatnonzero(places < 0)
         for at in range(0, len(new), NEW_WORDS):
@@ -93,6 +95,7 @@ class Encoder:
             for i, ids in zip(some, self._whole(words[i] for i in some)):
                 places[i] = self._known[words[i]] = len(self._ids) // 4 << 32 | len(ids) // 4
                 self._ids += ids
+                self._characters += len(words[i])
         return places >> 32, places & 0xFFFFFFFF
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:

@@ -5,7 +5,7 @@ one-versus-one linear support vector machines tell the closely related
 languages apart; the language that wins most duels is the answer.
 
 Texts are represented by hashed letter trigrams of the whole text. The fit
-reads at most ``PER_LANGUAGE`` documents of each language, chosen by the hash of their id.
+reads about ``PER_LANGUAGE`` documents of each language, and never more than twice as many.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.session import ship_package
+from postingflow.llm.tables import from_texts
 
 PER_LANGUAGE = 400
 BUCKETS = 1 << 12
@@ -85,21 +85,25 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learns from ``doc_id, text, lang``; rows with a null in any of them are left out."""
-    ship_package(docs.sparkSession)
-    labelled = docs.where("doc_id is not null and text is not null and lang is not null")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("at", F.row_number().over(by_hash)).where(
-        F.col("at") <= PER_LANGUAGE).select("doc_id", "lang").distinct()
-
-    def vectors(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            yield pd.DataFrame({"label": part["label"], "row": [trigrams(t).tobytes() for t in part["text"]]})
-
-    sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"]).select(
-        F.col("lang").alias("label"), "text").mapInPandas(vectors, "label string, row binary").toPandas()
+    """Learns from ``text`` and ``lang``; rows with a null in either are left out.
+
+    About ``PER_LANGUAGE`` rows of each language are drawn by a hash of their place in the
+    table, so repeated ids weigh no more than others and no task sorts a language.
+    """
+    labelled = docs.where("text is not null and lang is not null").select("text", "lang")
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return LanguageModel({}, {}, {})
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, PER_LANGUAGE / n))])
+    drawn = labelled.withColumn("place", F.monotonically_increasing_id()).where(
+        F.pmod(F.xxhash64("place"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+
+    def vectors(texts: list[str]) -> Iterator[tuple[range, list[pa.Array]]]:
+        yield range(len(texts)), [pa.array([trigrams(t).tobytes() for t in texts], pa.binary())]
+
+    sample = from_texts(drawn, "lang", "row binary", vectors).limit(2 * PER_LANGUAGE * len(sizes)).toPandas()
     rows = np.frombuffer(b"".join(sample["row"]), np.float32).reshape(-1, BUCKETS)
-    labels = sample["label"].to_numpy()
+    labels = sample["lang"].to_numpy()
     members: dict[str, list[str]] = {}
     for lang in sorted(set(labels)):
         members.setdefault(_FAMILY_OF.get(lang, lang), []).append(lang)
@@ -114,14 +118,10 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score`` for every row, from its text alone."""
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            found = [shared.value.predict(t) for t in part["text"]]
-            yield pd.DataFrame({"doc_id": part["doc_id"], "lang_pred": [f[0] for f in found],
-                                "score": np.array([f[1] for f in found], float)})
-
-    ship_package(docs.sparkSession)
+    """``doc_id, lang_pred, score`` for every row, from its text alone; other columns are ignored."""
+    def work(texts: list[str | None]) -> Iterator[tuple[range, list[pa.Array]]]:
+        found = [shared.value.predict(t) for t in texts]
+        yield range(len(texts)), [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
+
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(batches, f"doc_id {kind}, lang_pred string, score double")
+    return from_texts(docs, "doc_id", "lang_pred string, score double", work)

@@ -25,11 +25,12 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postingflow.llm.tables import stored
+from postingflow.llm.tables import from_texts, stored
 from postingflow.session import ship_package
 
 LEADING = 511
@@ -259,6 +260,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
     ``base_score`` is that of smoothed word counts alone. Null and empty
     texts consist of their end. Without training texts every word is unknown.
+    Repeated rows are scored one by one; other columns are ignored.
     """
     spark = docs.sparkSession
     counts = count_words(training)
@@ -266,30 +268,28 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast((vocabulary, fit_model(training, vocabulary)))
     log_size = float(np.log10(vocabulary.total + 0.5 * (vocabulary.distinct + 1)))
 
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def work(texts: list[str | None]) -> Iterator[tuple[range, list[pa.Array]]]:
         known, model = shared.value
         log_count = np.log10(known.counts + 0.5)
-        for part in parts:
-            rows = []
-            for row_id, doc, text in zip(part["row_id"], part["doc_id"], part["text"]):
-                classes, at, rare = known.encode(text)
-                frequent = log_count[at[at >= 0]].sum()
-                within = ~known.single[classes]
-                score = model.log10_chances(classes).sum() - known.class_log_size[classes[within]].sum()
-                score += log_count[at[within & (at >= 0)]].sum()
-                words = [w for w in rare if w != END]
-                unseen_end = (len(rare) - len(words)) * np.log10(0.5)
-                rows.append((row_id, doc, len(classes), len(classes) - len(rare),
-                             frequent + unseen_end - len(classes) * log_size, score,
-                             np.fromiter(map(_word_hash, words), np.int64, len(words))))
-            out = pd.DataFrame(rows, columns=["row_id", "doc_id", "n_tokens", "n_frequent", "base", "model", "rare"])
-            yield out.astype({"doc_id": part["doc_id"].dtype})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    partial = stored(
-        docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text").mapInPandas(
-            batches, f"row_id bigint, doc_id {kind}, n_tokens bigint, n_frequent bigint, base double, "
-            "model double, rare array<bigint>"), "partial-scores")
+        rows = []
+        for text in texts:
+            classes, at, rare = known.encode(text)
+            frequent = log_count[at[at >= 0]].sum()
+            within = ~known.single[classes]
+            score = model.log10_chances(classes).sum() - known.class_log_size[classes[within]].sum()
+            score += log_count[at[within & (at >= 0)]].sum()
+            words = [w for w in rare if w != END]
+            unseen_end = (len(rare) - len(words)) * np.log10(0.5)
+            rows.append((len(classes), len(classes) - len(rare), frequent + unseen_end - len(classes) * log_size, score,
+                         list(map(_word_hash, words))))
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()))
+        yield range(len(texts)), [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)] if rows else [
+            pa.array([], kind) for kind in kinds]
+
+    named = docs.select(F.struct(F.monotonically_increasing_id().alias("row_id"), "doc_id").alias("named"), "text")
+    partial = stored(from_texts(
+        named, "named", "n_tokens bigint, n_frequent bigint, base double, model double, rare array<bigint>", work).select(
+        "named.*", "n_tokens", "n_frequent", "base", "model", "rare"), "partial-scores")
     found = (
         partial.select("row_id", F.explode("rare").alias("hash"))
         .join(counts.select("hash", "n"), "hash", "left")

@@ -3,8 +3,8 @@
 An item leaked into a document when at least ``THRESHOLD`` of its distinct
 word shingles occur there, however long the document is. Items are partitioned
 by size (doubling classes of their shingle counts). In a class of up to ``u``
-shingles an item's sketch is its ``u - ceil(THRESHOLD * u) + 1`` smallest
-hashes. A document that holds enough of the item misses fewer shingles than
+shingles an item's sketch is ``u - ceil(THRESHOLD * u) + 1`` of its shingles, those with the
+smallest hashes among the ones that fewest items share. A document that holds enough of the item misses fewer shingles than
 that, so it holds a sketch hash: the search loses no leak. Each candidate is
 then verified by exact shingle containment.
 
@@ -19,13 +19,12 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingflow.llm.tables import numbered, stored
-from postingflow.session import ship_package
+from postingflow.llm.tables import from_texts, numbered, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -49,29 +48,26 @@ def item_shingles(benchmark: DataFrame, threshold: float = THRESHOLD, shingle_wo
     """``item_id, shingle, width, n_shingles, slot, in_sketch`` for every item.
 
     An item with fewer words than a shingle is one shingle of its own width.
-    An item without words has no row: nothing can contain it.
+    An item without words has no row: nothing can contain it. Repeated items count once.
+    Shingles that few items hold come first into a sketch, then those with small
+    hashes: a phrase that many items share would make each of them a candidate wherever it occurs.
     """
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            rows = []
-            for item, text in zip(part["item_id"], part["text"]):
-                width = min(shingle_words, len(_WORD.findall((text or "").lower())))
-                found = sorted(shingles(text, [width])) if width else []
-                if not found:
-                    continue
-                largest = 1 << (len(found) - 1).bit_length()
-                kept = largest - int(np.ceil(threshold * largest - 1e-9)) + 1
-                order = np.argsort(np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)))
-                sketch = set(order[:kept].tolist())
-                slots = _slots(found)
-                rows += [(item, s, width, len(found), int(slots[i]), i in sketch) for i, s in enumerate(found)]
-            out = pd.DataFrame(rows, columns=["item_id", "shingle", "width", "n_shingles", "slot", "in_sketch"])
-            yield out.astype({"item_id": part["item_id"].dtype}) if len(out) else out
-
-    ship_package(benchmark.sparkSession)
-    kind = benchmark.schema["item_id"].dataType.simpleString()
-    return benchmark.select("item_id", "text").where("item_id is not null").distinct().mapInPandas(
-        batches, f"item_id {kind}, shingle string, width int, n_shingles int, slot bigint, in_sketch boolean")
+    def work(texts: list[str | None]) -> Iterator[tuple[list[int], list[pa.Array]]]:
+        rows = []
+        for i, text in enumerate(texts):
+            width = min(shingle_words, len(_WORD.findall((text or "").lower())))
+            found = sorted(shingles(text, [width])) if width else []
+            rows += [(i, s, width, len(found), slot) for s, slot in zip(found, _slots(found).tolist())]
+        index, *columns = zip(*rows) if rows else [()] * 5
+        yield index, [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.int32(), pa.int64()))]
+
+    items = stored(from_texts(benchmark.select("item_id", "text").where("item_id is not null").distinct(), "item_id",
+                              "shingle string, width int, n_shingles int, slot bigint", work), "shingles-of-items")
+    holders = items.groupBy("shingle").agg(F.count("*").alias("holders"))
+    largest = F.shiftleft(F.lit(1), F.ceil(F.log2("n_shingles")).cast("int"))
+    kept = largest - F.ceil(threshold * largest - 1e-9) + 1
+    rank = F.row_number().over(Window.partitionBy("item_id").orderBy("holders", F.xxhash64("shingle")))
+    return items.join(holders, "shingle").withColumn("in_sketch", rank <= kept).drop("holders")
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
@@ -85,9 +81,10 @@ def _bitmap(items: DataFrame) -> np.ndarray:
 
 def leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD,
           shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, item_id, containment`` for each document and item it holds.
+    """``doc_id, item_id, containment, short_item`` for each document and item it holds.
 
-    Null and empty texts hold nothing; repeated rows of an id count as one
+    ``short_item`` marks items with fewer words than a shingle: such a word or two may well stand in
+    a text by chance. Null and empty texts hold nothing; repeated rows of an id count as one
     document holding all their shingles; an empty benchmark gives no rows.
     """
     spark = docs.sparkSession
@@ -95,35 +92,39 @@ def leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD,
     widths = [r[0] for r in items.select("width").distinct().collect()]
     maps = spark.sparkContext.broadcast((_bitmap(items.where("in_sketch")), _bitmap(items)))
 
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def work(texts: list[str | None]) -> Iterator[tuple[list[int], list[pa.Array]]]:
         sketches, everything = maps.value
         inside = lambda bitmap, slots: (bitmap[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1
-        for part in parts:
-            ids, hits = [], []
-            for doc, text in zip(part["doc_id"], part["text"]):
-                found = list(shingles(text, widths))
-                slots = _slots(found)
-                if inside(sketches, slots).any():
-                    hits += [found[i] for i in np.flatnonzero(inside(everything, slots))]
-                    ids += [doc] * (len(hits) - len(ids))
-            yield pd.DataFrame({"doc_id": pd.Series(ids, dtype=part["doc_id"].dtype), "shingle": pd.Series(hits, dtype=str)})
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    hits = docs.select("doc_id", "text").where("text is not null").mapInPandas(
-        batches, f"doc_id {kind}, shingle string").distinct()
+        index, hits = [], []
+        for i, text in enumerate(texts):
+            found = list(shingles(text, widths))
+            slots = _slots(found)
+            if inside(sketches, slots).any():
+                hits += [found[at] for at in np.flatnonzero(inside(everything, slots))]
+                index += [i] * (len(hits) - len(index))
+        yield index, [pa.array(hits, pa.string())]
+
+    # Null ids meet in a join as structs; as plain values they would not.
+    hits = stored(from_texts(docs.where("text is not null"), "doc_id", "shingle string", work).select(
+        F.struct("doc_id").alias("doc"), "shingle").distinct(), "shingle-hits")
+    candidates = hits.join(items.where("in_sketch"), "shingle").select("doc", "item_id").distinct()
     return (
-        hits.join(items, "shingle").groupBy("doc_id", "item_id", "n_shingles")
-        .agg(F.count("*").alias("held"), F.bool_or("in_sketch").alias("candidate"))
-        .where(F.col("candidate") & (F.col("held") >= threshold * F.col("n_shingles") - 1e-9))
-        .select("doc_id", "item_id", (F.col("held") / F.col("n_shingles")).alias("containment"))
+        candidates.join(items, "item_id").join(hits, ["doc", "shingle"])
+        .groupBy("doc", "item_id", "n_shingles", "width").agg(F.count("*").alias("held"))
+        .where(F.col("held") >= threshold * F.col("n_shingles") - 1e-9)
+        .select("doc.doc_id", "item_id", (F.col("held") / F.col("n_shingles")).alias("containment"),
+                (F.col("width") < shingle_words).alias("short_item"))
     )
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD,
                   shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, judged row by row."""
+    """The rows of ``docs`` that hold no benchmark item, judged row by row.
+
+    Items with fewer words than a shingle cost no document its place.
+    """
     rows = numbered(docs, "documents")
     texts = rows.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text"))
-    leaked = stored(leaks(texts, benchmark, threshold, shingle_words).select(
+    leaked = stored(leaks(texts, benchmark, threshold, shingle_words).where("not short_item").select(
         F.col("doc_id").alias("row_id")).distinct(), "leaked-rows")
     return rows.join(leaked, "row_id", "left_anti").select("row.*")

@@ -12,49 +12,60 @@ from __future__ import annotations
 
 import heapq
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postingflow.llm.encoding import Encoder
-from postingflow.llm.tables import stored
-from postingflow.session import ship_package
+from postingflow.llm.tables import from_texts, stored
 
 SEQUENCE_TOKENS = 4096
-#: Parts into which the pieces of one length are dealt to rank them.
-RANK_PARTS = 256
+#: Bytes of token ids sent on at a time.
+_BATCH_BYTES = 8 << 20
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, limit: int = SEQUENCE_TOKENS,
                   with_ids: bool = False) -> DataFrame:
-    """Pieces of at most ``limit`` token ids: ``doc_id, start, length, ids_crc32, doc_tokens``.
+    """Pieces of at most ``limit`` token ids: ``doc_id, start, length, ids_crc32, doc_tokens, task, place``.
 
-    Null texts count as empty: their one piece is the end id. With
-    ``with_ids`` each piece carries its ids, as little-endian unsigned 32-bit integers.
+    Null texts count as empty: their one piece is the end id. Repeated rows are cut like
+    others; other columns are ignored. With ``with_ids`` each piece carries its ids, as little-endian unsigned
+    32-bit integers. ``place`` numbers the pieces of one length within a ``task``.
     """
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def work(texts: list[str | None]) -> Iterator[tuple[list[int], list[pa.Array]]]:
         encoder, end = Encoder.of(tokenizer_path), np.array([end_id], "<u4").tobytes()
-        for part in parts:
-            rows = []
-            for doc, encoded in zip(part["doc_id"], encoder.encode_all(part["text"])):
-                ids = encoded + end
-                for at in range(0, len(ids), 4 * limit):
-                    piece = ids[at:at + 4 * limit]
-                    rows.append((doc, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                                + ((piece,) if with_ids else ()))
-            out = pd.DataFrame(rows, columns=names)
-            yield out.astype({"doc_id": part["doc_id"].dtype}) if len(out) else out
-
-    ship_package(docs.sparkSession)
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        batches, f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
-        + ", ids binary" * with_ids)
+        task = TaskContext.get().taskAttemptId()
+        rows, size = [], 0
+
+        def batch() -> tuple[list[int], list[pa.Array]]:
+            index, *columns = zip(*rows)
+            return index, [pa.array(values, kind) for values, kind in zip(columns, kinds)]
+
+        for i, encoded in enumerate(encoder.encode_all(texts)):
+            ids = encoded + end
+            for at in range(0, len(ids), 4 * limit):
+                piece = ids[at:at + 4 * limit]
+                length = len(piece) // 4
+                rows.append((i, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, places[length])
+                            + ((piece,) if with_ids else ()))
+                places[length] += 1
+                size += len(piece)
+            if size > _BATCH_BYTES:
+                yield batch()
+                rows, size = [], 0
+        if rows:
+            yield batch()
+
+    places: Counter[int] = Counter()  # Every task gets a copy of its own.
+    kinds = [pa.int64()] * 6 + [pa.binary()] * with_ids
+    return from_texts(docs, "doc_id", "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, task bigint, place bigint"
+                      + ", ids binary" * with_ids, work)
 
 
 def packing_patterns(histogram: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list[tuple[list[tuple[int, int]], int]]:
@@ -105,39 +116,28 @@ def _places(patterns: list[tuple[list[tuple[int, int]], int]]) -> dict[str, np.n
     return {"key": (runs[:, 0] << 48) + runs[:, 1], "sequence": runs[:, 2], "offset": runs[:, 3]}
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Adds ``rank``, gapless from 0 within each length.
-
-    Pieces of a length are dealt into parts by hash, ranked there, and shifted
-    by the counts of the parts before, so no length has to fit into one task.
-    """
-    parts = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(RANK_PARTS)))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = parts.groupBy("length", "part").count().select(
-        "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "start", "ids_crc32")
-    return parts.withColumn("at", F.row_number().over(within) - 1).join(counts, ["length", "part"]).withColumn(
-        "rank", F.col("at") + F.col("earlier")).drop("part", "at", "earlier")
-
-
 def pack(pieces: DataFrame, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces of ``cut_documents``.
 
     Each sequence is filled from offset 0 without gaps and holds at most
-    ``limit`` tokens. No pieces give no rows.
+    ``limit`` tokens. A piece's rank among those of its length is its place in the task that cut
+    it, after the pieces of earlier tasks: only counts are added up, and the ids stay where
+    they are. No pieces give no rows.
     """
     pieces = stored(pieces, "pieces")
-    histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored(pieces.groupBy("length", "task").count().select(
+        "length", "task", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier")), "piece-counts")
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = pieces.sparkSession.sparkContext.broadcast(_places(packing_patterns(histogram, limit)))
 
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def placed(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
         runs = places.value
-        for part in parts:
-            key = (part["length"].to_numpy(np.int64) << 48) + part["rank"].to_numpy(np.int64)
-            run = np.searchsorted(runs["key"], key, side="right") - 1
-            yield part.drop(columns="rank").assign(
-                sequence_id=runs["sequence"][run] + key - runs["key"][run], offset=runs["offset"][run])
-
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return _ranked(pieces).select(*pieces.columns, "rank").mapInPandas(
-        batches, f"{kinds}, sequence_id bigint, offset bigint")
+        key = (length.to_numpy(np.int64) << 48) + rank.to_numpy(np.int64)
+        run = np.searchsorted(runs["key"], key, side="right") - 1
+        return pd.DataFrame({"sequence_id": runs["sequence"][run] + key - runs["key"][run], "offset": runs["offset"][run]})
+
+    ranked = pieces.join(counts.drop("count"), ["length", "task"])
+    columns = [c for c in pieces.columns if c not in ("task", "place")]
+    return ranked.select(*columns, placed("length", F.col("place") + F.col("earlier")).alias("placed")).select(*columns, "placed.*")

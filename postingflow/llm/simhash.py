@@ -19,14 +19,13 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postingflow.llm.components import component_roots
-from postingflow.llm.tables import numbered, stored
-from postingflow.session import ship_package
+from postingflow.llm.tables import from_texts, numbered, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -58,14 +57,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id`` and ``fingerprint`` (the 64 bits as a signed long) of each row."""
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            prints = np.fromiter((fingerprint(t, shingle_words) for t in part["text"]), np.uint64, len(part))
-            yield pd.DataFrame({"doc_id": part["doc_id"], "fingerprint": prints.view(np.int64)})
-
-    ship_package(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(batches, f"doc_id {kind}, fingerprint bigint")
+    def work(texts: list[str | None]) -> Iterator[tuple[range, list[pa.Array]]]:
+        prints = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
+        yield range(len(texts)), [pa.array(prints.view(np.int64))]
+
+    return from_texts(docs, "doc_id", "fingerprint bigint", work)
 
 
 def _from_segment(bits: Column, start: int) -> Column:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postingflow.session import shared_dir
+from postingflow.session import shared_dir, ship_package
 
 #: Runs of the characters that separate words.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -29,7 +32,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     written table survives lost executors.
     """
     path = fresh_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -56,3 +59,23 @@ def numbered(docs: DataFrame, name: str) -> DataFrame:
     """
     return stored(docs.select(
         F.monotonically_increasing_id().alias("row_id"), F.struct(*docs.columns).alias("row")), name)
+
+
+def from_texts(texts: DataFrame, key: str, columns: str,
+               work: Callable[[list[str | None]], Iterable[tuple[Iterable[int], list[pa.Array]]]]) -> DataFrame:
+    """Rows that a Python function makes of texts: the column ``key`` of a text, and ``columns`` (a DDL list).
+
+    ``work`` gets the ``text`` of some rows and yields batches: for each new row the position
+    of its text, and an array for each column. The keys pass by untouched, whatever their
+    type, so large numbers beside nulls stay exact.
+    """
+    ship_package(texts.sparkSession)
+    kind = texts.schema[key].dataType.simpleString()
+    names = [key, *StructType.fromDDL(columns).names]
+
+    def batches(parts: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for part in parts:
+            for rows, arrays in work(part.column(1).to_pylist()):
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows, pa.int64())), *arrays], names)
+
+    return texts.select(key, "text").mapInArrow(batches, f"`{key}` {kind}, {columns}")

@@ -18,7 +18,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +30,11 @@ from postingflow.session import ship_package
 BLOCK_IDS = 1 << 16
 _BLOCK = ("part int, block bigint, n_ids bigint, planes array<binary>, "
           "doc_ids array<bigint>, starts array<bigint>, lengths array<bigint>")
+_ARROW_BLOCK = pa.schema([("part", pa.int32()), ("block", pa.int64()), ("n_ids", pa.int64()), ("planes", pa.list_(pa.binary())),
+                          *[(name, pa.list_(pa.int64())) for name in ("doc_ids", "starts", "lengths")]])
+_PIECE = "part int, at bigint, doc_id bigint, n_tokens bigint, block bigint, crc bigint, piece binary"
+_ARROW_PIECE = pa.schema([("part", pa.int32()), *[(name, pa.int64()) for name in ("at", "doc_id", "n_tokens", "block", "crc")],
+                          ("piece", pa.binary())])
 
 
 def to_planes(ids: np.ndarray, unit: str = "byte") -> list[bytes]:
@@ -59,21 +64,22 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, end_id: int, path: st
     Null and empty texts are the end id alone. Rows without an id come first;
     repeated ids are written one after the other.
     """
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = Encoder.of(tokenizer_path), np.array([end_id], "<u4").tobytes()
         part, block, position = TaskContext.get().partitionId(), 0, 0
         waiting, index = bytearray(), []
 
-        def row(n: int) -> pd.DataFrame:
+        def row(n: int) -> pa.RecordBatch:
             ids = np.frombuffer(bytes(waiting[:4 * n]), "<u4")
             doc_ids, starts, lengths = map(list, zip(*index))
-            return pd.DataFrame({"part": [part], "block": [block], "n_ids": [n], "planes": [to_planes(ids, unit)],
-                                 "doc_ids": [doc_ids], "starts": [starts], "lengths": [lengths]})
+            return pa.RecordBatch.from_pylist([{
+                "part": part, "block": block, "n_ids": n, "planes": to_planes(ids, unit),
+                "doc_ids": doc_ids, "starts": starts, "lengths": lengths}], _ARROW_BLOCK)
 
         for frame in parts:
-            for doc, encoded in zip(frame["doc_id"].astype("Int64"), encoder.encode_all(frame["text"])):
+            for doc, encoded in zip(frame.column("doc_id").to_pylist(), encoder.encode_all(frame.column("text").to_pylist())):
                 ids = encoded + end
-                index.append((None if doc is pd.NA else int(doc), position, len(ids) // 4))
+                index.append((doc, position, len(ids) // 4))
                 position += len(ids) // 4
                 waiting += ids
                 while len(waiting) >= 4 * BLOCK_IDS:
@@ -88,7 +94,7 @@ def write_token_file(docs: DataFrame, tokenizer_path: str, end_id: int, path: st
     tie = F.xxhash64("text")
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartitionByRange(
         "doc_id", tie).sortWithinPartitions("doc_id", tie)
-    ordered.mapInPandas(batches, _BLOCK).write.option("compression", "none").parquet(path)
+    ordered.mapInArrow(batches, _BLOCK).write.option("compression", "none").parquet(path)
 
 
 def read_token_file(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -98,25 +104,25 @@ def read_token_file(spark: SparkSession, path: str, with_ids: bool = True) -> Da
     little-endian unsigned 32-bit integers. Only documents cut by the end of a
     block travel between tasks with their ids, unless ``with_ids`` is set.
     """
-    def batches(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in parts:
-            for block in frame.itertuples(index=False):
-                ids = from_planes(list(block.planes), block.n_ids).tobytes()
-                first, rows = block.block * BLOCK_IDS, []
-                for doc, start, length in zip(block.doc_ids, block.starts, block.lengths):
+            for at in range(len(frame)):
+                block = frame.slice(at, 1).to_pylist()[0]
+                ids = from_planes(block["planes"], block["n_ids"]).tobytes()
+                first, rows = block["block"] * BLOCK_IDS, []
+                for doc, start, length in zip(block["doc_ids"], block["starts"], block["lengths"]):
                     piece = ids[4 * max(0, start - first):4 * max(0, start + length - first)]
                     whole = len(piece) == 4 * length
-                    rows.append((block.part, start, None if pd.isna(doc) else int(doc), length, block.block,
+                    rows.append((block["part"], start, doc, length, block["block"],
                                  zlib.crc32(piece) if whole else None, piece if with_ids or not whole else None))
-                yield pd.DataFrame(rows, columns=["part", "at", "doc_id", "n_tokens", "block", "crc", "piece"]).astype(
-                    {"doc_id": "Int64", "crc": "Int64"})
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _ARROW_PIECE)], schema=_ARROW_PIECE)
 
     ship_package(spark)
     blocks = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         F.col("part").alias("of_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    pieces = blocks.mapInPandas(batches, "part int, at bigint, doc_id bigint, n_tokens bigint, block bigint, crc bigint, piece binary")
+    pieces = blocks.mapInArrow(batches, _PIECE)
     joined = F.aggregate(F.sort_array(F.collect_list(F.when(F.col("piece").isNotNull(), F.struct("block", "piece")))),
                          F.lit(b""), lambda all_, p: F.concat(all_, p["piece"]))
     docs = pieces.groupBy("part", "at", "doc_id", "n_tokens").agg(F.max("crc").alias("crc"), joined.alias("ids"))

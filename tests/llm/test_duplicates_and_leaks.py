@@ -67,9 +67,32 @@ def test_leaks_equal_direct_containment(spark, odd_docs, no_docs):
         for doc, whole in texts.items():
             if own and len(own & leaks.shingles(whole, [width])) >= 0.8 * len(own):
                 want.add((doc, item))
-    assert {(r.doc_id, r.item_id) for r in leaks.leaks(odd_docs, benchmark).collect()} == want
+    found = leaks.leaks(odd_docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want
+    assert {r.item_id for r in found if r.short_item} == {3}
     assert {(69, 1), (69, 6), (67, 3)} <= want
     clean = leaks.without_leaks(odd_docs, benchmark)
-    assert clean.columns == odd_docs.columns and clean.count() == odd_docs.count() - len({d for d, _ in want})
+    assert clean.columns == odd_docs.columns and clean.count() == odd_docs.count() - len({d for d, item in want if item != 3})
     assert leaks.leaks(no_docs, benchmark).count() == 0
     assert leaks.leaks(odd_docs, benchmark.limit(0)).count() == 0
+
+
+def test_a_shared_phrase_makes_no_candidates(spark):
+    pick = random.Random(8)
+    phrase = "this phrase stands in every item and in every document"
+    own = lambda: " ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(40))
+    items = spark.createDataFrame([(i, f"{own()} {phrase}") for i in range(60)], "item_id bigint, text string")
+    rows = leaks.item_shingles(items)
+    common = set.union(*[leaks.shingles(phrase, [5])])
+    assert rows.where("in_sketch").where(rows["shingle"].isin(*common)).count() == 0
+    docs = [(i, f"{own()} {phrase} {own()}") for i in range(60)] + [(99, items.first().text)]
+    assert [(r.doc_id, r.item_id) for r in leaks.leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), items).collect()] == [(99, 0)]
+
+
+def test_large_ids_beside_nulls_stay_exact(spark):
+    big = 1 << 60 | 1
+    docs = spark.createDataFrame([(big, "some words of a text"), (None, "some words of a text")], "doc_id bigint, text string")
+    assert {r.doc_id for r in simhash.with_fingerprints(docs).collect()} == {big, None}
+    assert {r.component_id for r in simhash.near_duplicate_groups(docs).collect()} == {big}
+    items = docs.selectExpr("1 as item_id", "text").limit(1)
+    assert {r.doc_id for r in leaks.leaks(docs, items).collect()} == {big, None}
