@@ -34,9 +34,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places the token ids of the remaining documents in training sequences."""
+    """Places the remaining documents in training sequences: each piece with its token ids and its place."""
     return packing.pack(packing.cut_documents(
-        docs, queries.tokenizer_file("word_bpe_49k.json"), queries.PACKED_END_ID))
+        docs, queries.tokenizer_file("word_bpe_49k.json"), queries.PACKED_END_ID, with_ids=True))
 
 
 STAGES = [
