@@ -207,3 +207,32 @@ def salary_by_keyword(tokenized: DataFrame, min_postings: int = 1) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("postings"), F.avg("salary_min").alias("avg_min"), F.avg("salary_max").alias("avg_max"))
         .filter(F.col("postings") >= min_postings)
     )
+
+
+def new_word_candidates(tokenized: DataFrame, effective: DataFrame) -> DataFrame:
+    """``left_token, right_token, word, n, lift`` for neighbouring title tokens that join to an unknown word.
+
+    Both tokens are Chinese and lie wholly within ``job_name``. ``lift`` says how
+    many times more often the two meet than by chance, among all such neighbours, those that join to a
+    known word included. Pairs are counted before anything is joined, so a frequent token costs
+    one row per partner.
+    """
+    def pair(at: Column) -> Column:
+        return F.struct(F.get("tokens", at).alias("left_token"), F.get("tokens", at + 1).alias("right_token"))
+
+    # Tokens are cut from the title followed by the industry; those that end within the title come first.
+    reach = F.aggregate(
+        "tokens", F.struct(F.lit(0).alias("chars"), F.lit(0).alias("inside")),
+        lambda seen, token: F.struct(
+            (seen["chars"] + F.char_length(token)).alias("chars"),
+            (seen["inside"] + (seen["chars"] + F.char_length(token) <= F.char_length("job_name")).cast("int")).alias("inside")))
+    inside = tokenized.select("tokens", reach["inside"].alias("inside")).where("inside >= 2")
+    pairs = inside.select(F.explode(F.transform(F.sequence(F.lit(0), F.col("inside") - 2), pair)).alias("pair")).select("pair.*")
+    counted = pairs.where(F.col("left_token").rlike(_CJK_ONLY) & F.col("right_token").rlike(_CJK_ONLY)).groupBy(
+        "left_token", "right_token").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    lefts = counted.groupBy("left_token").agg(F.sum("n").alias("_l"))
+    rights = counted.groupBy("right_token").agg(F.sum("n").alias("_r"))
+    words = counted.withColumn("word", F.concat("left_token", "right_token")).join(effective.select("word"), "word", "left_anti")
+    return words.join(lefts, "left_token").join(rights, "right_token").select(
+        "left_token", "right_token", "word", "n", (F.col("n") * F.lit(float(total)) / (F.col("_l") * F.col("_r"))).alias("lift"))

@@ -127,6 +127,23 @@ def salary_quantiles(rows: DataFrame, key: str = "area") -> DataFrame:
     return q.select(key, "n", "p50_min", "p90_min", "p50_max", "p90_max")
 
 
+def salary_outliers(rows: DataFrame, key: str = "area", reach: float = 3.0) -> DataFrame:
+    """Accepted postings with a bound further than ``reach`` interquartile ranges outside
+    the quartiles of the same bound of their ``key``: ``msg_id, key, url, salary_min,
+    salary_max, min_outlier, max_outlier``. Where both quartiles are equal, every other value is outside.
+    """
+    bounds = ["salary_min", "salary_max"]
+    accepted = rows.filter(_accepted()).select("msg_id", key, "url", *bounds)
+    quartiles = nearest_rank_quantiles(accepted, key, bounds, {"q1": 25, "q3": 75})
+
+    def outside(bound: str) -> Column:
+        low, high = F.col(f"q1_{bound}"), F.col(f"q3_{bound}")
+        return (F.col(bound) < low - reach * (high - low)) | (F.col(bound) > high + reach * (high - low))
+
+    judged = accepted.join(quartiles, key).withColumns({"min_outlier": outside("salary_min"), "max_outlier": outside("salary_max")})
+    return judged.filter("min_outlier or max_outlier").select("msg_id", key, "url", *bounds, "min_outlier", "max_outlier")
+
+
 def approx_salary_quantiles(rows: DataFrame, key: str = "area", accuracy: int = 10_000) -> DataFrame:
     """Like ``salary_quantiles`` but from mergeable sketches: rank error at
     most n / accuracy, with constant memory per key however large it is."""

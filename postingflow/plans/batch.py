@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow.functions.lines import POSTING_FIELDS
-from postingflow.operators import counts, crawls, feed, keywords, lexicon, postings_stats, salary, titles
+from postingflow.operators import clean, counts, crawls, feed, keywords, lexicon, postings_stats, salary, titles
 from postingflow.operators.postings import normalize_salary, parse_postings as parse_topic
 from postingflow.session import fresh_dir
 from postingflow.sources.tables import (
@@ -196,6 +196,37 @@ def salary_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary.salary_format_profile(_postings(spark, data_dir))
 
 
+def salary_outliers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings whose pay lies far outside their district's usual range, for review."""
+    return salary.salary_outliers(_salaried(spark, data_dir))
+
+
+# --- clean postings ----------------------------------------------------------
+
+
+def salary_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay bounds, period and payments per year of every posting, in any crawled format."""
+    return clean.salary_terms(_postings(spark, data_dir))
+
+
+def posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar date on which each posting was published, and its age when crawled."""
+    return clean.posting_dates(_postings(spark, data_dir))
+
+
+def company_size_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings and accepted-salary means per employer-size band."""
+    return clean.salary_by_size_band(_salaried(spark, data_dir))
+
+
+def clean_postings_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Publishes the clean postings as the next version of a table; readers keep the last whole one."""
+    from postingflow.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, table_root or fresh_dir(spark, "clean-postings"))
+    return table.publish(clean.clean_postings(_postings(spark, data_dir)))
+
+
 # --- crawls ------------------------------------------------------------------
 
 
@@ -313,6 +344,11 @@ def unknown_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.unknown_tokens(_tokens(spark, data_dir, ["msg_id"]), _effective(spark, data_dir))
 
 
+def new_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring title tokens that may be one word which the dictionary lacks."""
+    return keywords.new_word_candidates(_tokenized(spark, data_dir), _effective(spark, data_dir))
+
+
 def tfidf_keywords_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.tfidf_by(_tokens(spark, data_dir, ["area"]), "area")
 
