@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -57,17 +58,17 @@ def item_shingles(benchmark: DataFrame, threshold: float = THRESHOLD, shingle_wo
         for i, text in enumerate(texts):
             width = min(shingle_words, len(_WORD.findall((text or "").lower())))
             found = sorted(shingles(text, [width])) if width else []
-            rows += [(i, s, width, len(found), slot) for s, slot in zip(found, _slots(found).tolist())]
-        index, *columns = zip(*rows) if rows else [()] * 5
-        yield index, [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.int32(), pa.int64()))]
+            largest = 1 << max(len(found) - 1, 0).bit_length()
+            kept = largest - ceil(threshold * largest - 1e-9) + 1
+            rows += [(i, s, width, len(found), kept, slot) for s, slot in zip(found, _slots(found).tolist())]
+        index, *columns = zip(*rows) if rows else [()] * 6
+        yield index, [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.int64()))]
 
     items = stored(from_texts(benchmark.select("item_id", "text").where("item_id is not null").distinct(), "item_id",
-                              "shingle string, width int, n_shingles int, slot bigint", work), "shingles-of-items")
+                              "shingle string, width int, n_shingles int, kept int, slot bigint", work), "shingles-of-items")
     holders = items.groupBy("shingle").agg(F.count("*").alias("holders"))
-    largest = F.shiftleft(F.lit(1), F.ceil(F.log2("n_shingles")).cast("int"))
-    kept = largest - F.ceil(threshold * largest - 1e-9) + 1
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy("holders", F.xxhash64("shingle")))
-    return items.join(holders, "shingle").withColumn("in_sketch", rank <= kept).drop("holders")
+    return items.join(holders, "shingle").withColumn("in_sketch", rank <= F.col("kept")).drop("holders", "kept")
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
