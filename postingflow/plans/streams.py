@@ -47,7 +47,7 @@ def _running_counts(spark: SparkSession, data_dir: str, key: str, root: str | No
     root = root or fresh_dir(spark, f"running-{key}")
     target = TopicTarget(RESULT_TOPIC, folder=f"{root}/topic-{RESULT_TOPIC}")
     q = jobs.running_count_job(
-        table_stream(spark, data_dir, FEED_MESSAGES), key, f"{root}/results", f"{root}/state", f"{root}/checkpoint", target
+        table_stream(spark, data_dir, FEED_MESSAGES), key, f"{root}/results", f"{root}/checkpoint", target
     )
     jobs.finish(q)
     return jobs.read_batches(spark, f"{root}/results").select(key, "n", "line")
@@ -131,25 +131,22 @@ def sink_text_archive(spark: SparkSession, data_dir: str, topic: str = POSTING_T
     return spark.read.option("lineSep", "\n").text(f"{root}/archive").select("value")
 
 
-def _arrival_report(spark: SparkSession, results: DataFrame, root: str | None, settle_seconds: int = 12) -> DataFrame:
+def _arrival_report(spark: SparkSession, results: DataFrame, root: str | None) -> DataFrame:
     """Runs a live arrival-time report, its lines sent to topic output, until
-    everything has arrived and the clock has closed the open windows."""
+    everything has arrived and the clock has closed and written every window."""
     root = root or fresh_dir(spark, "arrival-windows")
     target = TopicTarget(RESULT_TOPIC, folder=f"{root}/topic-{RESULT_TOPIC}")
     q = arrival.arrival_window_job(results, f"{root}/results", f"{root}/checkpoint", target)
-    # The clock keeps scheduling empty batches, so wait on the status rather
-    # than for the query to drain: input seen, none left, windows timed out.
-    idle_since, seen = None, False
+    # The query itself never ends. A finished batch that took no input and left no
+    # window in the state has written the last one.
     try:
+        seen = False
         while q.exception() is None:
-            time.sleep(1)
-            seen = seen or any(p["numInputRows"] > 0 for p in q.recentProgress)
-            if seen and not q.status["isDataAvailable"]:
-                idle_since = idle_since or time.time()
-                if time.time() - idle_since >= settle_seconds:
-                    break
-            else:
-                idle_since = None
+            time.sleep(0.5)
+            reports = q.recentProgress
+            seen = seen or any(r["numInputRows"] for r in reports)
+            if seen and not reports[-1]["numInputRows"] and not any(op["numRowsTotal"] for op in reports[-1]["stateOperators"]):
+                break
     finally:
         q.stop()
     if q.exception() is not None:
@@ -164,12 +161,17 @@ def arrival_window_count_by_degree(spark: SparkSession, data_dir: str, root: str
     return _arrival_report(spark, arrival.arrival_counts(messages, "degree"), root).drop("line")
 
 
-def arrival_window_avg_salary_by_area(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Live mean salary bounds per district in 5-second windows of arrival time."""
-    return _arrival_report(spark, arrival.arrival_salaries(table_stream(spark, data_dir, FEED_MESSAGES)), root)
+def salary_window_job_by_arrival(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Live mean salary bounds per district in 5-second windows of arrival time; unusable lines are quarantined."""
+    root = root or fresh_dir(spark, "arrival-salaries")
+    messages = table_stream(spark, data_dir, FEED_MESSAGES)
+    quarantine = jobs.quarantine_job(messages, f"{root}/quarantine", f"{root}/checkpoint-quarantine")
+    report = _arrival_report(spark, arrival.arrival_salaries(messages), root)
+    jobs.finish(quarantine)
+    return report
 
 
-def arrival_window_keyword_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def keyword_window_job_by_arrival(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live keyword counts in 5-second windows of arrival time."""
     effective = effective_lexicon(read_table(spark, data_dir, LEXICON))
     return _arrival_report(

@@ -86,12 +86,12 @@ def arrival_counts(messages: DataFrame, key: str) -> DataFrame:
 
 
 def arrival_salaries(messages: DataFrame, key: str = "area") -> DataFrame:
-    """``window_start, key, avg_min, avg_max, line``: mean salary bounds,
+    """``window_start, key, n, avg_min, avg_max, line``: postings and mean salary bounds,
     rejected salaries counted as -1 as in the other windowed report."""
     totals = arrival_window_totals(
         normalize_salary(parse_postings(messages).rows).rows, key, low=F.col("salary_min"), high=F.col("salary_max"))
     means = totals.select(
-        "window_start", key, (F.col("low") / F.col("n")).alias("avg_min"), (F.col("high") / F.col("n")).alias("avg_max"))
+        "window_start", key, "n", (F.col("low") / F.col("n")).alias("avg_min"), (F.col("high") / F.col("n")).alias("avg_max"))
     return means.withColumn("line", result_line(F.col(key), F.col("avg_min"), F.col("avg_max")))
 
 

@@ -49,7 +49,7 @@ def publish_new_files(
         lines = number_lines(raw).select(
             "file_name", "line_no", F.lit(target.topic).alias("topic"), F.lit(None).cast("binary").alias("msg_key"), "value"
         ).persist()
-        target.publish(lines.select("value", "file_name", "line_no"), batch_id)
+        target.publish(lines.select("value", "file_name", "line_no"), batch_id, run_name(spark, checkpoint))
         if published_path:
             lines.write.mode("overwrite").parquet(batch_dir(published_path, run_name(spark, checkpoint), batch_id))
         lines.unpersist()

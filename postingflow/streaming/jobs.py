@@ -15,23 +15,30 @@ adding a second copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from postingflow.functions.lines import POSTING_FIELDS, decode_utf8
 from postingflow.functions.text import result_line
 from postingflow.operators import counts, crawls, feed, keywords, salary
 from postingflow.operators.postings import normalize_salary, parse_postings
-from postingflow.sources.topic import TopicTarget
+from postingflow.session import ship_package
+from postingflow.sources.topic import TopicTarget, folder_names
 from postingflow.sources.versioned import BucketedTable, VersionedTable
 
 # How late a message may arrive, by create time, and still count in its
 # window or find its earlier copy.
 DEFAULT_LATENESS = "6 hours"
 TRIGGER_INTERVAL = "1 second"
+# How often a waiting caller reads a run's progress reports.
+REPORT_SECONDS = 2
+# Running numbers that one row of a batch stands for until they are written out.
+NUMBERS_PER_ROW = 100_000
 
 LANDED_POSTING_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "ts", *POSTING_FIELDS]
 
@@ -72,8 +79,15 @@ def finish(query: StreamingQuery, drops_late_rows: bool = False) -> None:
     Raises what ended the query early, and ``LateRows`` where rows behind the
     watermark were dropped by a job that promises complete windows.
     """
-    query.awaitTermination()
-    late = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    late, counted = 0, -1
+    ended = False
+    while not ended:
+        # Spark keeps the latest reports only, so they are added up as the run goes on.
+        ended = query.awaitTermination(REPORT_SECONDS)
+        for report in query.recentProgress:
+            if report["batchId"] > counted:
+                counted = report["batchId"]
+                late += sum(op["numRowsDroppedByWatermark"] for op in report["stateOperators"])
     if late and not drops_late_rows:
         raise LateRows(f"{late} rows came later than the job allows; run it with a longer lateness")
 
@@ -90,10 +104,12 @@ def _start(df: DataFrame, checkpoint: str, available_now: bool, handler=None, ou
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """What the latest run of a ``foreachBatch`` sink wrote under ``root``, as one table."""
-    written = spark.read.option("basePath", root).parquet(root)
-    latest = written.agg(F.max("run")).first()[0]
-    return written.where(F.col("run") == latest).drop("run", "batch")
+    """What the latest run of a ``foreachBatch`` sink wrote under ``root``, as one table.
+
+    A run that had nothing to write gives no rows, not those of the run before it.
+    """
+    latest = max(name for name in folder_names(spark, root) if name.startswith("run="))
+    return spark.read.parquet(f"{root}/{latest}").drop("batch")
 
 
 # --- landing -------------------------------------------------------------------
@@ -149,7 +165,8 @@ def windowed_result_job(
 
 
 def result_job(results: DataFrame, results_path: str, checkpoint: str, target: TopicTarget | None = None,
-               available_now: bool = True, finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+               available_now: bool = True, finish: Callable[[DataFrame], DataFrame] | None = None,
+               output_mode: str = "append") -> StreamingQuery:
     """Writes result rows to a table and their ``line`` to ``target``, batch by batch.
 
     A batch without results leaves no folder, except the first: it makes the
@@ -162,10 +179,10 @@ def result_job(results: DataFrame, results_path: str, checkpoint: str, target: T
         if batch_id == 0 or not out.isEmpty():
             out.write.mode("overwrite").parquet(batch_dir(results_path, run_name(batch.sparkSession, checkpoint), batch_id))
             if target is not None and "line" in out.columns:
-                target.publish(out.select(F.col("line").alias("value")), batch_id)
+                target.publish(out.select(F.col("line").alias("value")), batch_id, run_name(batch.sparkSession, checkpoint))
         out.unpersist()
 
-    return _start(results, checkpoint, available_now, handle)
+    return _start(results, checkpoint, available_now, handle, output_mode)
 
 
 def salary_window_aggregate(messages: DataFrame) -> DataFrame:
@@ -229,43 +246,44 @@ def _state_before(table: VersionedTable, batch_id: int) -> DataFrame | None:
     return table.spark.read.parquet(table.path_of(older[-1])) if older else None
 
 
-def running_count_job(messages: DataFrame, key: str, results_path: str, state_root: str, checkpoint: str,
+def _subtotals(key: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def add(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part.groupby(key, dropna=False, as_index=False, sort=False)["n"].sum()
+
+    return add
+
+
+def _next_numbers(key: str) -> Callable[..., Iterator[pd.DataFrame]]:
+    def take(value: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        after = before + sum(int(part["n"].sum()) for part in parts)
+        state.update((after,))
+        starts = range(before + 1, after + 1, NUMBERS_PER_ROW)
+        yield pd.DataFrame({key: [value[0]] * len(starts), "first": starts, "last": [min(s + NUMBERS_PER_ROW - 1, after) for s in starts]})
+
+    return take
+
+
+def running_count_job(messages: DataFrame, key: str, results_path: str, checkpoint: str,
                       target: TopicTarget | None = None, available_now: bool = True) -> StreamingQuery:
     """One result line per posting: the postings of its ``key`` so far.
 
-    Within a batch postings are numbered by the salted ``running_count``;
-    each key then adds its total from earlier batches, kept in a small
-    versioned table (one row per key). Counts survive restarts and never
-    expire.
+    Spark's state store keeps one total per key, for good. Postings are added up in
+    every task before they reach it, and what comes back are ranges of numbers, which many
+    tasks write out: a key with most of the postings costs its state a few rows per batch.
     """
-    order = ["ts", "kafka_partition", "kafka_offset"]
+    ship_package(messages.sparkSession)
+    ones = parse_postings(messages).rows.select(key, F.lit(1).cast("long").alias("n"))
+    ranges = ones.mapInPandas(_subtotals(key), f"{key} string, n long").groupBy(key).applyInPandasWithState(
+        _next_numbers(key), f"{key} string, first long, last long", "total long", "update", GroupStateTimeout.NoTimeout)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = VersionedTable(spark, state_root)
-        rows = parse_postings(batch).rows.persist()
-        numbered = counts.running_count(rows, key, order).drop("line")
-        before = _state_before(state, batch_id)
-        if before is None:
-            before = spark.createDataFrame([], f"{key} string, total long")
-        out = (
-            numbered.join(before, key, "left")
-            .select(key, (F.col("n") + F.coalesce("total", F.lit(0))).alias("n"))
-            .withColumn("line", result_line(F.col(key), F.col("n")))
-        )
-        out.persist()
-        out.write.mode("overwrite").parquet(batch_dir(results_path, run_name(batch.sparkSession, checkpoint), batch_id))
-        if target is not None:
-            target.publish(out.select(F.col("line").alias("value")), batch_id)
-        here = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-        after = before.join(here, key, "full_outer").select(
-            key, (F.coalesce("total", F.lit(0)) + F.coalesce("_c", F.lit(0))).alias("total")
-        )
-        state.publish(after, version=batch_id + 1)
-        out.unpersist()
-        rows.unpersist()
+    def numbered(batch: DataFrame) -> DataFrame:
+        spread = batch.repartition(key, "first")
+        return spread.select(key, F.explode(F.sequence("first", "last")).alias("n")).withColumn(
+            "line", result_line(F.col(key), F.col("n")))
 
-    return _start(messages, checkpoint, available_now, handle)
+    return result_job(ranges, results_path, checkpoint, target, available_now, numbered, output_mode="update")
 
 
 def upsert_job(messages: DataFrame, initial: DataFrame, table_root: str, checkpoint: str,

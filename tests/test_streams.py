@@ -48,10 +48,10 @@ def test_running_count_survives_restart(spark):
     root = scratch()
     topic = f"{root}/topic"
     append(messages(spark, [line(degree="a"), line(degree="a"), line(degree="b")]), topic)
-    run(jobs.running_count_job(landed_messages(spark, topic), "degree", f"{root}/out", f"{root}/state", f"{root}/ck"))
+    run(jobs.running_count_job(landed_messages(spark, topic), "degree", f"{root}/out", f"{root}/ck"))
     more = messages(spark, [line(degree="a")]).withColumn("msg_id", F.lit(4)).withColumn("kafka_offset", F.lit(3))
     append(more, topic)
-    run(jobs.running_count_job(landed_messages(spark, topic), "degree", f"{root}/out", f"{root}/state", f"{root}/ck"))
+    run(jobs.running_count_job(landed_messages(spark, topic), "degree", f"{root}/out", f"{root}/ck"))
     got = sorted((r["degree"], r["n"], r["line"]) for r in jobs.read_batches(spark, f"{root}/out").collect())
     assert got == [("a", 1, "(a,1)"), ("a", 2, "(a,2)"), ("a", 3, "(a,3)"), ("b", 1, "(b,1)")]
 
@@ -220,8 +220,7 @@ def test_replay_into_a_used_folder_replaces_its_result(spark):
     root = scratch()
     append(messages(spark, [line(degree="a"), line(degree="a")]), f"{root}/topic")
     for attempt in ("first", "second"):
-        run(jobs.running_count_job(landed_messages(spark, f"{root}/topic"), "degree", f"{root}/out",
-                                   f"{root}/state-{attempt}", f"{root}/ck-{attempt}"))
+        run(jobs.running_count_job(landed_messages(spark, f"{root}/topic"), "degree", f"{root}/out", f"{root}/ck-{attempt}"))
         assert sorted(r["n"] for r in jobs.read_batches(spark, f"{root}/out").collect()) == [1, 2]
 
 
@@ -276,7 +275,46 @@ def test_published_offsets_are_distinct(spark):
 
     target = TopicTarget("output", folder=f"{scratch()}/topic")
     lines = spark.range(400).repartition(200).select(F.col("id").cast("string").alias("value"))
-    for batch_id in (0, 1, 1 << 23):
+    for batch_id in (0, 1, 1, 1 << 23):
         target.publish(lines, batch_id)
     rows = target.read(spark)
-    assert rows.count() == rows.select("kafka_offset").distinct().count() == rows.select("msg_id").distinct().count() == 1200
+    assert rows.count() == rows.select("msg_id").distinct().count() == 1200
+    assert sorted(r.kafka_offset for r in rows.collect()) == list(range(1200))
+
+
+def test_jobs_and_a_replay_share_a_topic(spark):
+    from postingflow.sources.topic import TopicTarget
+
+    root = scratch()
+    for name in "ab":
+        append(messages(spark, [line(degree=name)] * 3), f"{root}/topic-{name}")
+    job = lambda name, checkpoint: jobs.running_count_job(
+        landed_messages(spark, f"{root}/topic-{name}"), "degree", f"{root}/out-{name}", f"{root}/{checkpoint}",
+        TopicTarget("output", folder=f"{root}/output"))
+    together = [job("a", "one"), job("b", "two")]
+    for query in [*together, job("a", "replay")]:
+        jobs.finish(query)
+    append(messages(spark, [line(degree="a")]).withColumn("kafka_offset", F.lit(3)), f"{root}/topic-a")
+    jobs.finish(job("a", "one"))
+    rows = TopicTarget("output", folder=f"{root}/output").read(spark).collect()
+    assert sorted(r.value.decode() for r in rows) == ["(a,1)", "(a,1)", "(a,2)", "(a,2)", "(a,3)", "(a,3)", "(a,4)", "(b,1)", "(b,2)", "(b,3)"]
+    assert len({(r.kafka_partition, r.kafka_offset) for r in rows}) == len({r.msg_id for r in rows}) == 10
+
+
+def test_writers_never_share_a_partition(spark, monkeypatch):
+    from postingflow.sources import topic
+
+    monkeypatch.setattr(topic, "WRITER_PARTITIONS", 9)
+    folder = scratch()
+    claimed = {run: topic.claim_partition(spark, folder, run) for run in "abcdef"}
+    assert len(set(claimed.values())) == 6
+    assert {run: topic.claim_partition(spark, folder, run) for run in "fedcba"} == claimed
+
+
+def test_a_run_without_new_messages_returns_no_rows(spark):
+    root = scratch()
+    starts = spark.createDataFrame([], "kafka_partition int, start_offset long")
+    append(messages(spark, ["a", "b"]), f"{root}/topic")
+    for checkpoint, rows in (("ck1", 2), ("ck2", 0)):
+        jobs.finish(jobs.archive_job(landed_messages(spark, f"{root}/topic"), starts, f"{root}/archive", f"{root}/ledger", f"{root}/{checkpoint}"))
+        assert jobs.read_batches(spark, f"{root}/ledger").count() == rows
