@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postingflow.functions.lines import POSTING_FIELDS
-from postingflow.operators import clean, counts, crawls, feed, keywords, lexicon, postings_stats, salary, titles
+from postingflow.operators import archive, clean, counts, crawls, feed, keywords, lexicon, market, postings_stats, salary, titles
 from postingflow.operators.postings import normalize_salary, parse_postings as parse_topic
 from postingflow.session import fresh_dir
 from postingflow.sources.tables import (
@@ -227,6 +227,29 @@ def clean_postings_table(spark: SparkSession, data_dir: str, table_root: str | N
     return table.publish(clean.clean_postings(_postings(spark, data_dir)))
 
 
+def pay_percentile_among_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each posting's yearly pay stands among postings of its district, degree and experience."""
+    return market.pay_percentiles(clean_postings_table(spark, data_dir))
+
+
+def district_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job market per district: postings, employers, pay, usual degree and leading title keywords."""
+    return market.district_report(clean_postings_table(spark, data_dir), _effective(spark, data_dir))
+
+
+def posting_history_table(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Publishes every version of every posting as the next version of a history table."""
+    from postingflow.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, table_root or fresh_dir(spark, "posting-history"))
+    return table.publish(market.posting_versions(_postings(spark, data_dir), read_table(spark, data_dir, POSTING_CURRENT)))
+
+
+def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock of open postings per district and day."""
+    return market.open_postings_by_day(upsert_current_postings(spark, data_dir))
+
+
 # --- crawls ------------------------------------------------------------------
 
 
@@ -293,6 +316,21 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.commit_rewinds(read_table(spark, data_dir, CONSUMER_COMMITS))
 
 
+def archive_and_commit(spark: SparkSession, data_dir: str, group: str = "archive-writer", topic: str = "test",
+                       root: str | None = None) -> DataFrame:
+    """Archives ``topic`` as text from ``group``'s last commit on, and commits how far it got.
+
+    The commits of earlier runs with the same ``root`` count beside those of the stored table.
+    """
+    from postingflow.sources.topic import folder_names
+
+    root = root or fresh_dir(spark, "archive")
+    commits = read_table(spark, data_dir, CONSUMER_COMMITS).select(*archive.COMMIT_COLUMNS)
+    if folder_names(spark, f"{root}/commits"):
+        commits = commits.unionByName(spark.read.parquet(f"{root}/commits"))
+    return archive.archive_and_commit(_messages(spark, data_dir), commits, group, topic, f"{root}/lines", f"{root}/commits")
+
+
 # --- dictionary and keywords ----------------------------------------------------
 
 
