@@ -24,9 +24,9 @@ from postingflow.llm.tables import stored
 
 DAMPING = 0.85
 BLOCK_SHARE = 0.5
-ROUNDS = 30
 ROUNDS_PER_PLAN = 5
-TOLERANCE = 1e-7
+#: Share of its score by which a host may still change when the spreading ends, however small the scores are.
+TOLERANCE = 1e-4
 _LINKED_HOST = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -76,7 +76,8 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
 
     ``seeds`` has ``host, trust, distrust``. A host passes trust to the hosts
     it links to and distrust to those that link to it, in proportion to the
-    number of links. One without such links keeps what it has.
+    number of links. One without such links keeps what it has. The spreading ends when no
+    host's score changes any more, so that it reaches every host that links lead to.
     """
     def arcs(start: str, end: str, kind: str) -> DataFrame:
         total = links.groupBy(start).agg(F.sum("n").alias("total"))
@@ -91,7 +92,7 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
         F.coalesce("distrust", F.lit(0.0)).alias("distrust_seed")), "hosts")
     routes = stored(arcs("source", "target", "trust").union(arcs("target", "source", "distrust")), "host-arcs")
     scores = nodes.select("host", F.col("trust_seed").alias("trust"), F.col("distrust_seed").alias("distrust"))
-    for done in range(0, ROUNDS, ROUNDS_PER_PLAN):
+    while True:
         before = scores
         for _ in range(ROUNDS_PER_PLAN):
             passed = F.col("part") * F.when(F.col("kind") == "trust", F.col("trust")).otherwise(F.col("distrust"))
@@ -101,11 +102,9 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
                 ((1 - DAMPING) * F.col(f"{k}_seed") + DAMPING * F.coalesce(f"{k}_in", F.lit(0.0))).alias(k)
                 for k in ("trust", "distrust")])
         scores = stored(scores, "host-scores")
-        change = scores.alias("a").join(before.alias("b"), "host").agg(F.max(F.greatest(
-            F.abs(F.col("a.trust") - F.col("b.trust")), F.abs(F.col("a.distrust") - F.col("b.distrust"))))).first()[0]
-        if change is None or change < TOLERANCE:
-            break
-    return scores
+        pair = scores.alias("a").join(before.alias("b"), "host")
+        if pair.where(" or ".join(f"abs(a.{k} - b.{k}) > {TOLERANCE} * a.{k}" for k in ("trust", "distrust"))).isEmpty():
+            return scores
 
 
 def judged_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:

@@ -30,6 +30,15 @@ def test_distrust_flows_against_links(spark):
     assert scores["farm"][1] > 0 and scores["a"][1] == 0
 
 
+def test_small_seeds_spread_as_far_as_large_ones(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(12)], "source string, target string, n bigint")
+    for seed in (1.0, 1e-9):
+        seeds = spark.createDataFrame([("h0", seed, 0.0)], "host string, trust double, distrust double")
+        found = {r.host: r.trust / seed for r in url_trust.spread_scores(seeds, links).collect()}
+        want = {f"h{i}": 0.15 * 0.85 ** i for i in range(12)} | {"h12": 0.85 ** 12}
+        assert all(math.isclose(found[h], want[h], rel_tol=1e-3) for h in want)
+
+
 def test_cuts_are_minimax():
     sizes = [5, 1, 9, 2, 2, 7, 3, 3, 3, 1]
     best = min(max(sum(sizes[:i]), sum(sizes[i:j]), sum(sizes[j:])) for i in range(11) for j in range(i, 11))
