@@ -147,6 +147,9 @@ def _arrival_report(spark: SparkSession, results: DataFrame, root: str | None) -
             seen = seen or any(r["numInputRows"] for r in reports)
             if seen and not reports[-1]["numInputRows"] and not any(op["numRowsTotal"] for op in reports[-1]["stateOperators"]):
                 break
+        # Between two batches there is no work that stopping would interrupt.
+        while q.status["isTriggerActive"]:
+            time.sleep(0.05)
     finally:
         q.stop()
     if q.exception() is not None:
