@@ -92,7 +92,7 @@ def finish(query: StreamingQuery, drops_late_rows: bool = False) -> None:
         raise LateRows(f"{late} rows came later than the job allows; run it with a longer lateness")
 
 
-def _start(df: DataFrame, checkpoint: str, available_now: bool, handler=None, output_mode: str = "append",
+def start_job(df: DataFrame, checkpoint: str, available_now: bool, handler=None, output_mode: str = "append",
            name: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
@@ -128,7 +128,7 @@ def land_parsed_postings(messages: DataFrame, postings_path: str, quarantine_pat
         parsed.quarantine.write.mode("overwrite").parquet(batch_dir(quarantine_path, run_name(batch.sparkSession, checkpoint), batch_id))
         batch.unpersist()
 
-    return _start(messages, checkpoint, available_now, handle)
+    return start_job(messages, checkpoint, available_now, handle)
 
 
 def quarantine_job(messages: DataFrame, quarantine_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -182,7 +182,7 @@ def result_job(results: DataFrame, results_path: str, checkpoint: str, target: T
                 target.publish(out.select(F.col("line").alias("value")), batch_id, run_name(batch.sparkSession, checkpoint))
         out.unpersist()
 
-    return _start(results, checkpoint, available_now, handle, output_mode)
+    return start_job(results, checkpoint, available_now, handle, output_mode)
 
 
 def salary_window_aggregate(messages: DataFrame) -> DataFrame:
@@ -317,7 +317,7 @@ def upsert_job(messages: DataFrame, initial: DataFrame, table_root: str, checkpo
             table.write_buckets(crawls.merge_current_incremental(base, latest), batch_id + 1)
         latest.unpersist()
 
-    return _start(messages, checkpoint, available_now, handle)
+    return start_job(messages, checkpoint, available_now, handle)
 
 
 def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint: str,
@@ -356,7 +356,7 @@ def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint:
         state.publish(retained, version=batch_id + 1)
         fresh.unpersist()
 
-    return _start(messages, checkpoint, available_now, handle)
+    return start_job(messages, checkpoint, available_now, handle)
 
 
 # --- archive -------------------------------------------------------------------------
@@ -395,4 +395,4 @@ def archive_job(messages: DataFrame, starts: DataFrame, archive_path: str, ledge
         kept.write.mode("overwrite").parquet(batch_dir(ledger_path, run, batch_id))
         kept.unpersist()
 
-    return _start(lines, checkpoint, available_now, handle)
+    return start_job(lines, checkpoint, available_now, handle)
