@@ -1,10 +1,15 @@
 """Deals documents into shards of near equal bytes by minimax contiguous partition.
 
-Documents with equal texts form atomic groups. Groups are ordered by the hash
-of their text and gathered into at most ``CELLS`` cells, whose sizes are the
-only thing the driver sees. A binary search finds the smallest capacity with
-which a greedy pass over the cells needs no more than the given number of
-shards. The cuts are then placed as evenly as that capacity allows.
+Documents with equal texts form atomic groups, ordered by the hash of their text.
+A binary search finds the smallest capacity with which a greedy pass over the groups
+needs no more than the given number of shards. The cuts are then placed as evenly as
+that capacity allows.
+
+The driver sees the sizes of runs of neighbouring groups. It starts with 2^16 runs and
+splits those that a cut of the best partition may fall into until they are single
+groups, so the capacity is exact for any number of groups. A cut may lie as many runs
+off as there are shards before it: the runs to split grow with the square of the
+number of shards, not with the data.
 
 Null texts count as empty and form one group. Repeated rows are placed row by
 row. An empty table gives no rows.
@@ -12,15 +17,19 @@ row. An empty table gives no rows.
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from itertools import accumulate
+from bisect import bisect_left, bisect_right
+from functools import reduce
+from itertools import accumulate, groupby
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postingflow.llm.tables import stored
 
-CELLS = 1 << 16
+#: Leading bits of the hash that tell the first runs apart, and those added by each split.
+RUN_BITS = 16
+SPLIT_BITS = 8
 #: Parts into which a shard is dealt to number its rows.
 SLOT_PARTS = 1024
 
@@ -35,17 +44,24 @@ def _greedy_cuts(ends: list[int], capacity: int, shards: int) -> list[int] | Non
     return cuts if at == len(ends) else None
 
 
-def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
-    """End positions of ``shards`` runs of ``sizes`` whose largest sum is as small as possible."""
+def _least_capacity(sizes: list[int], shards: int) -> int:
+    """The smallest capacity with which ``shards`` runs of ``sizes`` hold them all."""
     ends = list(accumulate(sizes))
-    total = ends[-1] if ends else 0
-    low, high = max([0, *sizes]), total
+    low, high = max([0, *sizes]), ends[-1] if ends else 0
     while low < high:
         middle = (low + high) // 2
         if _greedy_cuts(ends, middle, shards):
             high = middle
         else:
             low = middle + 1
+    return low
+
+
+def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
+    """End positions of ``shards`` runs of ``sizes`` whose largest sum is as small as possible."""
+    ends = list(accumulate(sizes))
+    total = ends[-1] if ends else 0
+    low = _least_capacity(sizes, shards)
     latest = _greedy_cuts(ends, low, shards)
     # The mirrored pass gives the earliest end of each shard that leaves room for the rest.
     mirrored = _greedy_cuts(list(accumulate(reversed(sizes))), low, shards)
@@ -63,6 +79,41 @@ def minimax_cuts(sizes: list[int], shards: int) -> list[int]:
     return cuts
 
 
+def _runs(rows: DataFrame, bits: int) -> list[Row]:
+    """``first`` and ``last`` hash and ``size`` of the rows that share the leading ``bits`` of their hash."""
+    return rows.groupBy(F.shiftright("hash", 64 - bits).alias("run")).agg(
+        F.min("hash").alias("first"), F.max("hash").alias("last"), F.sum("size").alias("size"),
+    ).select("first", "last", "size").collect()
+
+
+def _near_cuts(runs: list[Row], shards: int) -> set[int]:
+    """Positions of runs of several groups into which a greedy pass with the best capacity may cut."""
+    ends = list(accumulate(r["size"] for r in runs))
+    if not runs:
+        return set()
+    least = max([-(-ends[-1] // shards), *[r["size"] for r in runs if r["first"] == r["last"]]])
+    most = _least_capacity([r["size"] for r in runs], shards)
+    near, at, filled = set(), 0, 0
+    for i in range(1, shards):
+        at = bisect_right(ends, filled + least, lo=at)
+        filled = ends[at - 1] if at else 0
+        near.update(range(at, min(bisect_left(ends, i * most) + 1, len(runs))))
+    return {i for i in near if runs[i]["first"] != runs[i]["last"]}
+
+
+def group_runs(rows: DataFrame, shards: int) -> list[Row]:
+    """Runs of ``rows`` (``hash, size``) in order of their hash, single groups wherever a cut may fall."""
+    bits = RUN_BITS
+    runs = sorted(_runs(rows, bits))
+    while split := sorted(_near_cuts(runs, shards) | {len(runs) - 1 - i for i in _near_cuts(runs[::-1], shards)}):
+        bits += SPLIT_BITS
+        stretches = [[i for _, i in stretch] for _, stretch in groupby(enumerate(split), lambda p: p[1] - p[0])]
+        inside = reduce(or_, [F.col("hash").between(runs[s[0]]["first"], runs[s[-1]]["last"]) for s in stretches])
+        whole = set(range(len(runs))).difference(split)
+        runs = sorted([runs[i] for i in whole] + _runs(rows.where(inside), bits))
+    return runs
+
+
 def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs``.
 
@@ -73,12 +124,12 @@ def balanced_shards(docs: DataFrame, shards: int) -> DataFrame:
     rows = stored(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(CELLS)).cast("int").alias("cell")), "text-sizes")
-    cells = sorted(rows.groupBy("cell").agg(F.sum("size").alias("size")).collect())
-    cuts = minimax_cuts([c["size"] for c in cells], shards)
+        F.xxhash64(text).alias("hash")), "text-sizes")
+    runs = group_runs(rows, shards)
     shard = F.lit(0)
-    for cut in cuts[:-1]:
-        shard += (F.col("cell") >= (cells[cut]["cell"] if cut < len(cells) else CELLS)).cast("int")
+    for cut in minimax_cuts([r["size"] for r in runs], shards)[:-1]:
+        if cut < len(runs):
+            shard += (F.col("hash") >= runs[cut]["first"]).cast("int")
     placed = rows.withColumn("shard", shard).withColumn(
         "part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(SLOT_PARTS)).cast("int"))
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,8 +1,11 @@
 """URL trust, sharding, language identification and the language model."""
 
 import math
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from postingflow.llm import language_id, language_model, sharding, url_trust
 
 
@@ -47,6 +50,23 @@ def test_cuts_are_minimax():
     assert sharding.minimax_cuts([], 3) == [0, 0, 0]
 
 
+def test_largest_shard_is_minimax_over_single_groups(spark, monkeypatch):
+    # Made-up sizes, some large and some repeated; a few leading bits make runs of many groups.
+    monkeypatch.setattr(sharding, "RUN_BITS", 4)
+    monkeypatch.setattr(sharding, "SPLIT_BITS", 3)
+    pick = random.Random(5)
+    for shards in (1, 2, 7, 16):
+        texts = [f"{i} " + "x" * int(pick.paretovariate(0.8) * 9 % 5000) for i in range(700)]
+        texts += [texts[3]] * 40
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        groups = docs.groupBy(F.xxhash64("text").alias("h")).agg(F.sum(F.octet_length("text") + 1).alias("n")).orderBy("h").collect()
+        sizes = [g.n for g in groups]
+        cuts = [0, *sharding.minimax_cuts(sizes, shards)]
+        best = max(sum(sizes[a:b]) for a, b in zip(cuts, cuts[1:]))
+        found = [r[0] for r in sharding.balanced_shards(docs, shards).groupBy("shard").agg(F.sum("size")).select("sum(size)").collect()]
+        assert max(found) == best and sum(found) == sum(sizes)
+
+
 def test_shards_hold_whole_groups(odd_docs, no_docs):
     rows = sharding.balanced_shards(odd_docs, 4).toPandas()
     assert len(rows) == odd_docs.count()
