@@ -177,19 +177,28 @@ class LogBilinear:
             getattr(self, name)[...] -= STEP * gradient / np.sqrt(past[name])
 
         def gathered(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.stack([np.bincount(rows, v, CLASSES) for v in values.T], axis=1).astype(np.float32)
+            cells = rows[:, None] * DIMENSIONS + np.arange(DIMENSIONS)
+            sums = np.bincount(cells.ravel(), values.ravel(), CLASSES * DIMENSIONS)
+            return sums.reshape(CLASSES, DIMENSIONS).astype(np.float32)
+
+        def sigmoid(x: np.ndarray) -> np.ndarray:
+            half = np.tanh(x * np.float32(0.5))
+            half += 1
+            half *= np.float32(0.5)
+            return half
 
         for before, last, word in _minibatches(streams):
             drawn = np.minimum(np.searchsorted(edges, random.random(NOISE)), CLASSES - 1)
-            predicted = self._predicted(before, last)
-            sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-            true = sigmoid((predicted * self.target[word]).sum(1) + self.bias[word] - log_noise[word]) - 1
-            false = sigmoid(predicted @ self.target[drawn].T + self.bias[drawn] - log_noise[drawn])
+            contexts = self.context[before], self.context[last]
+            predicted = contexts[0] * self.weights[0] + contexts[1] * self.weights[1]
+            own, others = self.target[word], self.target[drawn]
+            true = sigmoid(np.einsum("ij,ij->i", predicted, own) + (self.bias - log_noise)[word]) - 1
+            false = sigmoid(predicted @ others.T + (self.bias - log_noise)[drawn])
             scale = np.float32(1 / len(word))
-            back = (true[:, None] * self.target[word] + false @ self.target[drawn]) * scale
+            back = (true[:, None] * own + false @ others) * scale
             of_target = gathered(word, true[:, None] * predicted * scale) + gathered(drawn, false.T @ predicted * scale)
             of_bias = np.bincount(word, true * scale, CLASSES) + np.bincount(drawn, false.sum(0) * scale, CLASSES)
-            of_weights = np.stack([(back * self.context[c]).sum(0) for c in (before, last)])
+            of_weights = np.stack([np.einsum("ij,ij->j", back, c) for c in contexts])
             of_context = gathered(before, back * self.weights[0]) + gathered(last, back * self.weights[1])
             for name, gradient in (("target", of_target), ("bias", of_bias.astype(np.float32)),
                                    ("weights", of_weights), ("context", of_context)):
