@@ -97,7 +97,11 @@ def packing_patterns(histogram: dict[int, int], limit: int = SEQUENCE_TOKENS) ->
             longer = (pattern[:-1] if same else pattern) + ((length, same + 1),)
             put(tokens + length, longer, used)
             left -= used
-        put(length, ((length, 1),), left)
+        # No pack has room: new ones are filled with this length, one after the other.
+        each = limit // length
+        put(length * each, ((length, each),), left // each)
+        rest = left % each
+        put(length * rest, ((length, rest),), int(rest > 0))
     return [(list(pattern), packs) for group in filled.values() for pattern, packs in group]
 
 

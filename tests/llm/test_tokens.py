@@ -1,7 +1,10 @@
 """Encoding, packing and token files against the tokenizer itself."""
 
+import heapq
 import os
+import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,6 +56,21 @@ def test_patterns_place_the_whole_histogram():
     assert placed == histogram
 
 
+def test_patterns_fill_packs_like_placing_one_piece_at_a_time():
+    pick = random.Random(9)
+    for limit in (50, 4096):
+        lengths = sorted((min(limit, int(pick.paretovariate(0.7) * 5)) for _ in range(3000)), reverse=True)
+        packs: list[int] = []
+        for length in lengths:
+            if packs and packs[0] + length <= limit:
+                heapq.heapreplace(packs, packs[0] + length)
+            else:
+                heapq.heappush(packs, length)
+        patterns = packing.packing_patterns(dict(Counter(lengths)), limit)
+        filled = [sum(length * n for length, n in pattern) for pattern, packs in patterns for _ in range(packs)]
+        assert sorted(filled) == sorted(packs)
+
+
 @pytest.mark.parametrize("unit", ["byte", "bit"])
 def test_token_file_round_trip(unit, spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(token_planes, "BLOCK_IDS", 1000)
