@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from postingflow.operators.titles import near_duplicate_titles
 from postingflow.plans import batch
 
 
@@ -39,3 +40,12 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
 def test_partial_aggregation_before_shuffle(spark, sf001):
     text = plan_text(batch.count_by_area(spark, sf001))
     assert "partial_count" in text
+
+
+def test_title_buckets_are_never_broadcast(spark):
+    """Each title stands in every band: the buckets outgrow the driver long before the titles do."""
+    rows = [("示例公司", f"Python 开发 {i}") for i in range(50)]  # made up for the test
+    pairs = near_duplicate_titles(spark.createDataFrame(rows, "company_name string, job_name string"))
+    assert pairs.collect()
+    text = plan_text(pairs)
+    assert "SortMergeJoin" in text and "Broadcast" not in text
