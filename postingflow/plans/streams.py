@@ -141,19 +141,17 @@ def _arrival_report(spark: SparkSession, results: DataFrame, root: str | None) -
     # window in the state has written the last one.
     try:
         seen = False
-        while q.exception() is None:
+        while (failure := q.exception()) is None:
             time.sleep(0.5)
             reports = q.recentProgress
             seen = seen or any(r["numInputRows"] for r in reports)
             if seen and not reports[-1]["numInputRows"] and not any(op["numRowsTotal"] for op in reports[-1]["stateOperators"]):
                 break
-        # Between two batches there is no work that stopping would interrupt.
-        while q.status["isTriggerActive"]:
-            time.sleep(0.05)
     finally:
+        # Batches may follow each other without a pause. Stopping can interrupt one, but it has nothing to write.
         q.stop()
-    if q.exception() is not None:
-        raise q.exception()
+    if failure is not None:
+        raise failure
     return jobs.read_batches(spark, f"{root}/results").select(*results.columns)
 
 

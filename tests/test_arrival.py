@@ -1,10 +1,12 @@
 """The clock closes arrival windows on an idle topic (messages made up)."""
 
+import signal
 import tempfile
 import time
 
 import pytest
 
+from postingflow.plans import streams
 from postingflow.sources.topic import TopicTarget, landed_messages
 from postingflow.streaming import arrival, jobs
 from tests.helpers import line, messages
@@ -46,3 +48,20 @@ def test_idle_topic_flushes_each_key_once(spark, report, columns, expected):
     assert len({r["window_start"] for r in rows}) == 1
     sent = [bytes(r["value"]).decode() for r in target.read(spark).collect()]
     assert sorted(sent) == sorted(r["line"] for r in rows)
+
+
+def test_report_ends_though_batches_never_pause(spark, monkeypatch):
+    def too_late(*_):
+        raise TimeoutError("the report goes on after its last window")
+
+    monkeypatch.setattr(jobs, "TRIGGER_INTERVAL", "0 seconds")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    messages(spark, VALUES).coalesce(1).write.parquet(f"{root}/feed_messages.parquet")
+    before = signal.signal(signal.SIGALRM, too_late)
+    signal.alarm(90)
+    try:
+        rows = streams.arrival_window_count_by_degree(spark, root).collect()
+    finally:
+        signal.alarm(0)
+        signal.signal(signal.SIGALRM, before)
+    assert sorted((r["degree"], r["n"]) for r in rows) == [("本科", 2), ("硕士", 1)]
