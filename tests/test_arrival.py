@@ -50,7 +50,11 @@ def test_idle_topic_flushes_each_key_once(spark, report, columns, expected):
     assert sorted(sent) == sorted(r["line"] for r in rows)
 
 
-def test_report_ends_though_batches_never_pause(spark, monkeypatch):
+@pytest.mark.parametrize("report, key, expected", [
+    (streams.arrival_window_count_by_degree, "degree", [("本科", 2), ("硕士", 1)]),
+    (streams.salary_window_job_by_arrival, "area", [("朝阳", 1), ("海淀", 2)]),
+])
+def test_report_ends_though_batches_never_pause(spark, monkeypatch, report, key, expected):
     def too_late(*_):
         raise TimeoutError("the report goes on after its last window")
 
@@ -60,8 +64,8 @@ def test_report_ends_though_batches_never_pause(spark, monkeypatch):
     before = signal.signal(signal.SIGALRM, too_late)
     signal.alarm(90)
     try:
-        rows = streams.arrival_window_count_by_degree(spark, root).collect()
+        rows = report(spark, root).collect()
     finally:
         signal.alarm(0)
         signal.signal(signal.SIGALRM, before)
-    assert sorted((r["degree"], r["n"]) for r in rows) == [("本科", 2), ("硕士", 1)]
+    assert sorted((r[key], r["n"]) for r in rows) == expected
