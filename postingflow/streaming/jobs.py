@@ -339,7 +339,8 @@ def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = VersionedTable(spark, state_root)
-        fresh = batch.filter(F.col("value").isNotNull()).select(*cols).withColumn("_new", F.lit(True)).persist()
+        # Not kept in memory: unpacked, the messages of one input split are far larger than the split itself.
+        fresh = batch.filter(F.col("value").isNotNull()).select(*cols).withColumn("_new", F.lit(True))
         before = _state_before(state, batch_id)
         history = before.withColumn("_new", F.lit(False)) if before is not None else None
         pool = fresh if history is None else history.unionByName(fresh)
@@ -354,7 +355,6 @@ def dedup_job(messages: DataFrame, kept_path: str, state_root: str, checkpoint:
             .select(*cols)
         )
         state.publish(retained, version=batch_id + 1)
-        fresh.unpersist()
 
     return start_job(messages, checkpoint, available_now, handle)
 

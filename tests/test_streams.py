@@ -318,3 +318,15 @@ def test_a_run_without_new_messages_returns_no_rows(spark):
     for checkpoint, rows in (("ck1", 2), ("ck2", 0)):
         jobs.finish(jobs.archive_job(landed_messages(spark, f"{root}/topic"), starts, f"{root}/archive", f"{root}/ledger", f"{root}/{checkpoint}"))
         assert jobs.read_batches(spark, f"{root}/ledger").count() == rows
+
+
+def test_whole_messages_are_not_kept_in_memory(spark, monkeypatch):
+    """An input split is small on disk, its unpacked messages are not."""
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *args: kept.append(self.columns) or persist(self, *args))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    messages(spark, [line(), line(), "short"]).coalesce(1).write.parquet(f"{root}/topic")  # made up for the test
+    jobs.finish(jobs.dedup_job(landed_messages(spark, f"{root}/topic"), f"{root}/kept", f"{root}/state", f"{root}/checkpoint"))
+    assert jobs.read_batches(spark, f"{root}/kept").count() == 2
+    assert not [columns for columns in kept if "value" in columns]
