@@ -68,7 +68,7 @@ def final_window_counts(messages: DataFrame, partitions: list[int], key: str, re
         spark = batch.sparkSession
         run = jobs.run_name(spark, checkpoint)
         before, after = (f"{state_path}/run={run}/turn={(batch_id + i) % 2}" for i in (1, 0))
-        batch.persist()
+        # The batch is read again where needed: unpacked, the messages of one input split are far larger than the split.
         nothing = batch.select(*_POSITION).limit(0)
         known = spark.read.parquet(f"{before}/newest") if batch_id else nothing
         judged = judged_postings(batch, known, allowed_us).withColumn(
@@ -93,7 +93,7 @@ def final_window_counts(messages: DataFrame, partitions: list[int], key: str, re
             final.write.mode("overwrite").parquet(jobs.batch_dir(results_path, run, batch_id))
             if target is not None:
                 target.publish(final.select(F.col("line").alias("value")), batch_id, run)
-        for held in (counts, judged, batch):
+        for held in (counts, judged):
             held.unpersist()
 
     return jobs.start_job(messages.where(F.col("topic") == POSTING_TOPIC), checkpoint, available_now, handle)

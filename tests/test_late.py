@@ -1,6 +1,7 @@
 """Final windows and the side table of late postings. All messages are made up for the test."""
 
 import datetime as dt
+import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -78,3 +79,15 @@ def test_batches_do_not_change_what_is_late(spark, sf001):
     assert any(is_late for _, _, is_late in want)
     keys = {(at, area) for at, area, _ in want}
     assert report(spark, root) == {k: (want[*k, False], want[*k, True]) for k in keys}
+
+
+def test_whole_messages_are_not_kept_in_memory(spark, monkeypatch):
+    """An input split is small on disk, its unpacked messages are not."""
+    frame, kept = type(spark.range(1)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *args: kept.append(self.columns) or persist(self, *args))
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    messages(spark, [line(), line(), "short"]).coalesce(1).write.parquet(f"{root}/topic")  # made up for the test
+    jobs.finish(late.final_window_counts(
+        landed_messages(spark, f"{root}/topic"), [0], "area", f"{root}/results", f"{root}/late", f"{root}/state", f"{root}/checkpoint"))
+    assert not [columns for columns in kept if "value" in columns]
