@@ -120,3 +120,19 @@ def test_salary_model_beats_area_means(spark, sf001):
     assert pred.count() == sal.filter(held).count()
     assert pred.filter(F.col("prediction").isNull() | F.isnan("prediction")).count() == 0
     assert models.rmse(pred) <= 0.85 * base
+
+
+def test_title_tokens_are_dealt_by_their_own_size(spark, sf001, monkeypatch):
+    """One input split may unpack to more tokens than a task should read."""
+    sizes = []
+    fit = models.title_clusters
+    monkeypatch.setattr(models, "title_clusters", lambda tokens, k: sizes.append(tokens.rdd.getNumPartitions()) or fit(tokens, k))
+    small = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for setting in small:
+        spark.conf.set(setting, "16k")
+    try:
+        batch.title_topic_clusters(spark, sf001, k=2)
+    finally:
+        for setting in small:
+            spark.conf.unset(setting)
+    assert sizes[0] > 1
