@@ -6,10 +6,11 @@ needs no more than the given number of shards. The cuts are then placed as evenl
 that capacity allows.
 
 The driver sees the sizes of runs of neighbouring groups. It starts with 2^16 runs and
-splits those that a cut of the best partition may fall into until they are single
-groups, so the capacity is exact for any number of groups. A cut may lie as many runs
-off as there are shards before it: the runs to split grow with the square of the
-number of shards, not with the data.
+splits first those that hold much of the data, which sets very large groups apart, then
+those that a cut of the best partition may fall into until they are single groups. So the
+capacity is exact for any number of groups. A cut may lie as many runs off as there are
+shards before it: the runs to split grow with the square of the number of shards, not
+with the data.
 
 Null texts count as empty and form one group. Repeated rows are placed row by
 row. An empty table gives no rows.
@@ -17,10 +18,8 @@ row. An empty table gives no rows.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from functools import reduce
+from bisect import bisect_right
 from itertools import accumulate, groupby
-from operator import or_
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -30,6 +29,8 @@ from postingflow.llm.tables import stored
 #: Leading bits of the hash that tell the first runs apart, and those added by each split.
 RUN_BITS = 16
 SPLIT_BITS = 8
+#: A run of several groups with more than this part of all bytes is split before cuts are looked for.
+LARGE_PART = 4096
 #: Parts into which a shard is dealt to number its rows.
 SLOT_PARTS = 1024
 
@@ -86,29 +87,64 @@ def _runs(rows: DataFrame, bits: int) -> list[Row]:
     ).select("first", "last", "size").collect()
 
 
-def _near_cuts(runs: list[Row], shards: int) -> set[int]:
+def _several(run: Row) -> bool:
+    return run["first"] != run["last"]
+
+
+def _lower_bound(runs: list[Row], ends: list[int], shards: int, most: int) -> int:
+    """The smallest capacity that would do if runs of several groups could be cut anywhere."""
+    low, high = max([-(-ends[-1] // shards), *[r["size"] for r in runs if not _several(r)]]), most
+    while low < high:
+        middle, filled = (low + high) // 2, 0
+        for _ in range(shards):
+            filled += middle
+            at = bisect_right(ends, filled)
+            if at == len(ends):
+                break
+            if not _several(runs[at]):
+                filled = ends[at] - runs[at]["size"]
+        if filled >= ends[-1]:
+            high = middle
+        else:
+            low = middle + 1
+    return low
+
+
+def _near_cuts(runs: list[Row], shards: int) -> list[int]:
     """Positions of runs of several groups into which a greedy pass with the best capacity may cut."""
     ends = list(accumulate(r["size"] for r in runs))
+    if large := [i for i, r in enumerate(runs) if _several(r) and r["size"] * LARGE_PART > ends[-1]]:
+        return large
     if not runs:
-        return set()
-    least = max([-(-ends[-1] // shards), *[r["size"] for r in runs if r["first"] == r["last"]]])
+        return []
     most = _least_capacity([r["size"] for r in runs], shards)
-    near, at, filled = set(), 0, 0
-    for i in range(1, shards):
-        at = bisect_right(ends, filled + least, lo=at)
-        filled = ends[at - 1] if at else 0
-        near.update(range(at, min(bisect_left(ends, i * most) + 1, len(runs))))
-    return {i for i in near if runs[i]["first"] != runs[i]["last"]}
+    least = _lower_bound(runs, ends, shards, most)
+    if least == most:
+        return []
+    # The bytes up to which the shards so far may reach, as spans that ascend. A large group stays whole, so
+    # a cut lies before or behind it, never at the bytes between.
+    near, spans = set(), [(0, 0)]
+    for _ in range(1, shards):
+        cut = []
+        for low, high in spans:
+            first = max(bisect_right(ends, low + least), cut[-1] + 1 if cut else 0)
+            cut.extend(range(first, min(bisect_right(ends, high + most) + 1, len(runs))))
+        near.update(cut)
+        spans = [(ends[i] - runs[i]["size"], ends[i] if _several(runs[i]) else ends[i] - runs[i]["size"]) for i in cut]
+    return sorted(i for i in near if _several(runs[i]))
 
 
 def group_runs(rows: DataFrame, shards: int) -> list[Row]:
     """Runs of ``rows`` (``hash, size``) in order of their hash, single groups wherever a cut may fall."""
     bits = RUN_BITS
     runs = sorted(_runs(rows, bits))
-    while split := sorted(_near_cuts(runs, shards) | {len(runs) - 1 - i for i in _near_cuts(runs[::-1], shards)}):
+    while split := _near_cuts(runs, shards):
         bits += SPLIT_BITS
         stretches = [[i for _, i in stretch] for _, stretch in groupby(enumerate(split), lambda p: p[1] - p[0])]
-        inside = reduce(or_, [F.col("hash").between(runs[s[0]]["first"], runs[s[-1]]["last"]) for s in stretches])
+        # One flat list: a chain of conditions grows too deep for Spark.
+        spans = F.array(*[F.struct(F.lit(runs[s[0]]["first"]).cast("long").alias("first"),
+                                   F.lit(runs[s[-1]]["last"]).cast("long").alias("last")) for s in stretches])
+        inside = F.exists(spans, lambda span: F.col("hash").between(span["first"], span["last"]))
         whole = set(range(len(runs))).difference(split)
         runs = sorted([runs[i] for i in whole] + _runs(rows.where(inside), bits))
     return runs

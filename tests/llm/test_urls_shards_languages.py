@@ -67,6 +67,18 @@ def test_largest_shard_is_minimax_over_single_groups(spark, monkeypatch):
         assert max(found) == best and sum(found) == sum(sizes)
 
 
+def test_one_large_group_does_not_split_all_runs(spark, monkeypatch):
+    # Made-up sizes: one group holds a fifth of all bytes and shares its run with others.
+    monkeypatch.setattr(sharding, "RUN_BITS", 10)
+    monkeypatch.setattr(sharding, "LARGE_PART", 256)
+    groups = [(i << 49, 100) for i in range(1 << 14)] + [(5 << 54 | 77, 400_000)]
+    rows = spark.createDataFrame(groups, "hash bigint, size bigint")
+    runs = sharding.group_runs(rows, 16)
+    sizes = [size for _, size in sorted(groups)]
+    assert sharding._least_capacity([r["size"] for r in runs], 16) == sharding._least_capacity(sizes, 16)
+    assert len(runs) < len(groups) / 4
+
+
 def test_shards_hold_whole_groups(odd_docs, no_docs):
     rows = sharding.balanced_shards(odd_docs, 4).toPandas()
     assert len(rows) == odd_docs.count()
