@@ -89,15 +89,20 @@ def posting_versions(postings: DataFrame, current: DataFrame) -> DataFrame:
     compared = crawls.withColumn("previous", F.lag("fields").over(block))
     inner = F.when(F.col("previous").isNotNull() & ~F.col("fields").eqNullSafe(F.col("previous")), 1).otherwise(0)
     counted = compared.withColumn("changes", F.sum(inner).over(block))
-    blocks = counted.groupBy("url_key", "day").agg(
-        F.min(F.struct("at", "fields"))["fields"].alias("first"), F.max(F.struct("at", "fields"))["fields"].alias("last"),
-        F.max("changes").alias("inside"))
+    # What is carried from day to day are digests of the fields (null and empty differ), not the texts.
+    digest = F.unhex(F.sha2(F.to_json("fields"), 256))
+    blocks = counted.select("url_key", "day", "changes", F.struct("at", digest.alias("digest")).alias("crawl")).groupBy(
+        "url_key", "day").agg(F.min("crawl")["digest"].alias("first"), F.max("crawl")["digest"].alias("last"),
+                              F.max("changes").alias("inside"))
     opens = F.when(F.lag("last").over(of_url).eqNullSafe(F.col("first")), 0).otherwise(1)
     carried = blocks.withColumn("opens", opens).select(
         "url_key", "day", (F.sum(F.col("opens") + F.col("inside")).over(of_url) - F.col("inside")).alias("before"))
     numbered = counted.join(carried, ["url_key", "day"]).withColumn("version", (F.col("before") + F.col("changes")).cast("int"))
-    versions = numbered.groupBy("url_key", "version").agg(
+    # The crawls of a day are folded where they lie; one shuffle by url then serves the versions and their order.
+    daily = numbered.groupBy("url_key", "day", "version").agg(
         F.min(F.struct("at", "fields")).alias("start"), F.count(F.lit(1)).alias("crawls"))
+    versions = daily.repartition("url_key").groupBy("url_key", "version").agg(
+        F.min("start").alias("start"), F.sum("crawls").alias("crawls"))
     following = Window.partitionBy("url_key").orderBy("version")
     return versions.select(
         "url_key", "version", "start.fields.*", F.col("start.at.ts").alias("valid_from"),

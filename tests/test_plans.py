@@ -2,10 +2,12 @@
 pruning reach the scan, and nothing funnels through a single partition."""
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
 
+from postingflow.operators.market import posting_versions
 from postingflow.operators.titles import near_duplicate_titles
 from postingflow.plans import batch
 
@@ -49,3 +51,9 @@ def test_title_buckets_are_never_broadcast(spark):
     assert pairs.collect()
     text = plan_text(pairs)
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_posting_versions_are_not_shuffled_once_more_for_their_numbers(spark, sf001):
+    current = spark.read.parquet(f"{sf001}/posting_current.parquet")
+    text = plan_text(posting_versions(batch._postings(spark, sf001), current))
+    assert not re.search(r"hashpartitioning\(url_key#\d+, version#\d+", text)
