@@ -106,5 +106,13 @@ def arrival_window_job(results: DataFrame, path: str, checkpoint: str, target: T
     """Runs one of the reports above live: rows to a table, lines to ``target``.
 
     It runs on a processing-time trigger, which lets the clock close idle windows.
+    The state is dealt out to as many tasks as run at once. It holds only the subtotals of
+    open windows, and every batch, an idle one too, opens and commits each part of it.
     """
-    return jobs.result_job(results, path, checkpoint, target, available_now=False)
+    conf, setting = results.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(setting)
+    conf.set(setting, min(int(before), results.sparkSession.sparkContext.defaultParallelism))
+    try:
+        return jobs.result_job(results, path, checkpoint, target, available_now=False)
+    finally:
+        conf.set(setting, before)

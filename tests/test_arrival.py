@@ -69,3 +69,25 @@ def test_report_ends_though_batches_never_pause(spark, monkeypatch, report, key,
         signal.alarm(0)
         signal.signal(signal.SIGALRM, before)
     assert sorted((r[key], r["n"]) for r in rows) == expected
+
+
+def test_idle_batches_commit_no_more_state_parts_than_tasks_run_at_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    messages(spark, VALUES).coalesce(1).write.parquet(f"{root}/topic")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    many = str(3 * spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", many)
+    try:
+        results = arrival.arrival_counts(landed_messages(spark, f"{root}/topic"), "degree")
+        q = arrival.arrival_window_job(results, f"{root}/out", f"{root}/ck")
+        try:
+            deadline = time.time() + 90
+            while not q.recentProgress and time.time() < deadline and q.exception() is None:
+                time.sleep(0.5)
+            parts = q.recentProgress[0]["stateOperators"][0]["numShufflePartitions"]
+        finally:
+            q.stop()
+        assert parts <= spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == many
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
