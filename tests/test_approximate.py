@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from postingflow.operators import models
@@ -122,6 +123,14 @@ def test_salary_model_beats_area_means(spark, sf001):
     assert models.rmse(pred) <= 0.85 * base
 
 
+def test_salary_examples_are_read_once_for_all_fields(spark, sf001):
+    """Each salary is judged once, and one pass counts the values of every field."""
+    accepted = batch._salaried(spark, sf001).filter(~F.col("rejected"))
+    plan = accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2
+    assert sum(isinstance(stage, StringIndexer) for stage in models.salary_pipeline().getStages()) == 1
+
+
 def test_title_tokens_are_dealt_by_their_own_size(spark, sf001, monkeypatch):
     """One input split may unpack to more tokens than a task should read."""
     sizes = []
