@@ -23,39 +23,36 @@ def kept_tokens(tokens: str = "tokens") -> F.Column:
     return F.filter(tokens, lambda t: (F.length(t) >= 2) & t.rlike(WORD_CHAR_RE))
 
 
-def cooccurrence_edges(seq: DataFrame, span: int = SPAN) -> DataFrame:
+def cooccurrence_graph(seq: DataFrame, span: int = SPAN) -> DataFrame:
     """``a, b, w``: undirected edge weights (a < b by code point) from kept
-    token sequences (column ``_k``)."""
-    seq = seq.filter(F.size("_k") >= 2)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.size("_k") - 2),
-            lambda i: F.transform(
-                F.sequence(F.lit(1), F.least(F.lit(span), F.size("_k") - 1 - i)),
-                lambda d: F.struct(F.get("_k", i).alias("x"), F.get("_k", i + d).alias("y")),
-            ),
-        )
-    )
-    p = seq.select(F.explode(pairs).alias("_p")).filter(F.col("_p.x") != F.col("_p.y"))
+    token sequences (column ``_k``), and each token with itself at weight 0."""
+    # Each token beside the one ``d`` positions later; the last ``d`` have none.
+    pairs = F.concat(*[
+        F.arrays_zip("_k", F.slice("_k", d + 1, F.size("_k"))).cast("array<struct<x: string, y: string>>")
+        for d in range(span + 1)
+    ])
+    p = seq.select(F.explode(pairs).alias("_p")).filter(F.col("_p.y").isNotNull())
     und = p.select(F.least("_p.x", "_p.y").alias("a"), F.greatest("_p.x", "_p.y").alias("b"))
-    return und.groupBy("a", "b").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    met = F.when(F.col("a") == F.col("b"), 0).otherwise(F.count(F.lit(1)))
+    return und.groupBy("a", "b").agg(met.cast("double").alias("w"))
 
 
 def textrank(tokenized: DataFrame, top: int = 50, tol: float = 1e-8, max_iter: int = 300,
              checkpoint_every: int = 10) -> DataFrame:
     """``rank, token, score``: the ``top`` tokens, scores divided by the greatest.
 
-    The kept token sequences are checkpointed once, so segmentation runs a
-    single time. Iteration runs over nodes with edges (each has an in-edge,
-    the graph being undirected); isolated nodes keep 1 - d. It starts from
+    The graph is built in one pass over the postings and checkpointed, so that
+    nothing after it reads or stores a row per posting. Iteration runs over
+    nodes with edges (each has an in-edge, the graph being undirected);
+    isolated nodes keep 1 - d. It starts from
     weighted degree scaled to mean 1, the fixed point without damping, and
     stops once a step moves no score by more than ``tol`` times the greatest
     score; the remaining error is then below tol * d / (1 - d), far inside a
     1e-6 tolerance on normalised scores.
     """
-    seq = tokenized.select(kept_tokens().alias("_k")).filter(F.size("_k") >= 1).checkpoint()
-    nodes = seq.select(F.explode("_k").alias("token")).distinct()
-    edges = cooccurrence_edges(seq)
+    graph = cooccurrence_graph(tokenized.select(kept_tokens().alias("_k"))).checkpoint()
+    nodes = graph.filter(F.col("a") == F.col("b")).select(F.col("a").alias("token"))
+    edges = graph.filter(F.col("a") != F.col("b"))
     directed = edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "w").unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"), "w")
     )

@@ -124,6 +124,27 @@ def test_textrank_matches_power_iteration(spark, sf001, truth):
     assert [r["token"] for r in got][:10] == [nodes[i] for i in order][:10]
 
 
+def test_textrank_stores_the_graph_and_no_row_per_posting(spark):
+    """A title repeated many times (made up) adds weight, not stored rows."""
+    from pathlib import Path
+
+    from postingflow.operators.textrank import textrank
+    from postingflow.session import shared_dir
+
+    def stored() -> int:
+        return sum(p.stat().st_size for p in Path(shared_dir(spark).removeprefix("file:")).rglob("part-*"))
+
+    sizes, results = [], []
+    for postings in (10, 50_000):
+        title = spark.range(postings).select(F.array(*map(F.lit, ["aa", "bb", "-", "cc", "aa"])).alias("tokens"))
+        alone = spark.range(1).select(F.array(F.lit("dd")).alias("tokens"))
+        before = stored()
+        results.append([(r["token"], round(r["score"], 6)) for r in textrank(title.unionByName(alone)).orderBy("rank").collect()])
+        sizes.append(stored() - before)
+    assert results[0] == results[1] and {token for token, _ in results[0]} == {"aa", "bb", "cc", "dd"}
+    assert sizes[1] < 2 * sizes[0]
+
+
 def test_shipped_dictionary_cuts_like_one_in_memory(spark):
     """Words of different lengths, out of order, and texts without any of them (made up)."""
     from postingflow.operators import keywords
