posting_history_table: read the feed once and fold repeats in two shuffles

Symptom: The history table read and parsed the feed twice and shuffled ten times the size of its input.
Evidence: With 2,000,000 messages and 400,000 known postings, both inputs went through the same shuffle by url and day twice (279 MB each), once for the crawls and once for the small table that carried fields and version numbers from day to day. Three more shuffles numbered the days, brought the numbers back and put the versions together.
Fix: Repeated crawls are folded within each url and day, and what is left is folded once more within the url, which also gives the version numbers. The table carried from day to day and its join are gone. A url crawled all the time is still spread over its days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1958 -> 806 s, shuffle 10.16 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.44 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 520 -> 218 MB; at 6 GB of input CPU 7837 -> 3189 s, shuffle 61.36 -> 31.96 GB, spill 0.00 -> 0.00 GB, read 14.34 -> 8.73 GB, longest task 47 -> 30 s, peak JVM execution memory of a task 688 -> 302 MB; with hot keys, at 1 GB of input CPU 1578 -> 748 s, shuffle 10.11 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 2.38 -> 1.46 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 520 -> 218 MB.

@@ -68,42 +68,41 @@ def district_report(clean: DataFrame, effective: DataFrame, top: int = 10) -> Da
         "top_keywords", F.coalesce("top_keywords", F.array().cast("array<string>")))
 
 
+def _fold_repeats(crawls: DataFrame, keys: list[str]) -> DataFrame:
+    """Each crawl whose fields differ from those just before it, in the order of ``at`` within ``keys``.
+
+    The crawls that repeat it follow it directly; they are added to its ``crawls``. ``earlier`` counts those before it.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("at")
+    changed = crawls.withColumns({
+        "previous": F.lag("fields").over(ordered),
+        "earlier": F.sum("crawls").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("crawls"),
+        "all": F.sum("crawls").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }).where(F.col("previous").isNull() | ~F.col("fields").eqNullSafe(F.col("previous")))
+    until = F.coalesce(F.lead("earlier").over(ordered), F.col("all"))
+    return changed.withColumn("crawls", until - F.col("earlier")).drop("previous", "all")
+
+
 def posting_versions(postings: DataFrame, current: DataFrame) -> DataFrame:
     """One row per version of a posting: its fields, the time it held, and its crawls.
 
     ``current`` holds what was known before the feed; its rows count as crawls at their ``first_seen``.
-    Crawls are compared within each url and UTC day. The first of a day looks back to the last one
-    of the url's day before through a small table, which also carries the number of versions so far: a url
-    that is crawled all the time is spread over many tasks.
+    Repeats are folded within each url and UTC day first, then within the url. A url that is crawled all the
+    time is so spread over many tasks, and only its changes and one crawl per day come together.
+    Crawls without a url or a time are left out.
     """
     fields = F.struct(*VERSIONED_FIELDS).alias("fields")
     fed = with_url_key(postings).select("url_key", fields, F.struct(
         "ts", F.lit(1).alias("source"), "kafka_partition", "kafka_offset", "msg_id").alias("at"))
-    known = current.select(F.col("url").alias("url_key"), fields, F.struct(
+    known = current.where(F.col("url").isNotNull()).select(F.col("url").alias("url_key"), fields, F.struct(
         F.col("first_seen").alias("ts"), F.lit(0).alias("source"), F.lit(None).cast("int").alias("kafka_partition"),
         F.lit(None).cast("long").alias("kafka_offset"), F.lit(None).cast("long").alias("msg_id")).alias("at"))
-    crawls = fed.union(known).withColumn("day", utc_day(F.col("at.ts")))
-    block, of_url = Window.partitionBy("url_key", "day").orderBy("at"), Window.partitionBy("url_key").orderBy("day")
-
-    # A change against the crawl before it in the same block; the first of a block is judged by the carried fields.
-    compared = crawls.withColumn("previous", F.lag("fields").over(block))
-    inner = F.when(F.col("previous").isNotNull() & ~F.col("fields").eqNullSafe(F.col("previous")), 1).otherwise(0)
-    counted = compared.withColumn("changes", F.sum(inner).over(block))
-    # What is carried from day to day are digests of the fields (null and empty differ), not the texts.
-    digest = F.unhex(F.sha2(F.to_json("fields"), 256))
-    blocks = counted.select("url_key", "day", "changes", F.struct("at", digest.alias("digest")).alias("crawl")).groupBy(
-        "url_key", "day").agg(F.min("crawl")["digest"].alias("first"), F.max("crawl")["digest"].alias("last"),
-                              F.max("changes").alias("inside"))
-    opens = F.when(F.lag("last").over(of_url).eqNullSafe(F.col("first")), 0).otherwise(1)
-    carried = blocks.withColumn("opens", opens).select(
-        "url_key", "day", (F.sum(F.col("opens") + F.col("inside")).over(of_url) - F.col("inside")).alias("before"))
-    numbered = counted.join(carried, ["url_key", "day"]).withColumn("version", (F.col("before") + F.col("changes")).cast("int"))
-    # The crawls of a day are folded where they lie; one shuffle by url then serves the versions and their order.
-    daily = numbered.groupBy("url_key", "day", "version").agg(
-        F.min(F.struct("at", "fields")).alias("start"), F.count(F.lit(1)).alias("crawls"))
-    versions = daily.repartition("url_key").groupBy("url_key", "version").agg(
-        F.min("start").alias("start"), F.sum("crawls").alias("crawls"))
-    following = Window.partitionBy("url_key").orderBy("version")
-    return versions.select(
-        "url_key", "version", "start.fields.*", F.col("start.at.ts").alias("valid_from"),
-        F.lead("start.at.ts").over(following).alias("valid_to"), "crawls")
+    crawls = fed.union(known).where("at.ts IS NOT NULL").withColumns(
+        {"day": utc_day(F.col("at.ts")), "crawls": F.lit(1).cast("long")})
+
+    daily = _fold_repeats(crawls, ["url_key", "day"]).select(
+        "url_key", "fields", F.struct("at.ts", "earlier").alias("at"), "crawls")
+    by_time = Window.partitionBy("url_key").orderBy("at")
+    return _fold_repeats(daily, ["url_key"]).select(
+        "url_key", F.row_number().over(by_time).alias("version"), "fields.*", F.col("at.ts").alias("valid_from"),
+        F.lead("at.ts").over(by_time).alias("valid_to"), "crawls")

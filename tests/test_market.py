@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from postingflow.operators import archive, lexicon
+from postingflow.operators import archive, lexicon, market
+from postingflow.operators.crawls import CURRENT_COLUMNS
+from postingflow.operators.postings import parse_postings
 from postingflow.plans import batch, end_to_end
 from postingflow.sources.topic import TopicTarget
-from tests.helpers import line, messages
+from tests.helpers import BASE_TS, line, messages
 
 
 def scratch():
@@ -102,3 +104,34 @@ def test_only_missed_postings_are_backfilled(spark):
     now = present.unionByName(target.read(spark).select(*present.columns))
     assert end_to_end.backfill_missed_files(files, now, target, "two").count() == 0
     assert target.read(spark).count() == 2
+
+
+def history(spark, values, seconds, known=()):
+    """Versions of made-up crawls, and of ``known`` rows of url, salary and seconds since the start."""
+    root = scratch()
+    messages(spark, values, seconds=seconds).write.parquet(f"{root}/feed")
+    current = spark.createDataFrame(list(known), "url string, salary string, seconds long").withColumn(
+        "first_seen", F.lit(BASE_TS) + F.make_dt_interval(secs=F.col("seconds")))
+    given = {c: F.lit("") for c in CURRENT_COLUMNS if c not in current.columns}
+    current.withColumns(given).select(*CURRENT_COLUMNS).write.parquet(f"{root}/current")
+    return market.posting_versions(parse_postings(spark.read.parquet(f"{root}/feed")).rows, spark.read.parquet(f"{root}/current"))
+
+
+def test_history_folds_repeats_within_and_across_days(spark):
+    day = 86_400
+    crawls = [("1", 0), ("1", 5), ("2", 10), ("2", day), ("1", day), ("1", 2 * day), ("1", 4 * day), ("", 4 * day + 1)]
+    found = history(spark, [line(salary=salary) for salary, _ in crawls], [at for _, at in crawls]).orderBy("version").collect()
+    since = lambda at: at and (at - BASE_TS).total_seconds()
+    assert [(r.version, r.salary, since(r.valid_from), since(r.valid_to), r.crawls) for r in found] == [
+        (1, "1", 0, 10, 2), (2, "2", 10, day, 2), (3, "1", day, 4 * day + 1, 3), (4, "", 4 * day + 1, None, 1)]
+
+
+def test_history_starts_from_known_postings(spark):
+    known = [("https://a", None, 0), ("https://a", None, 0), ("https://a", "", 1), (None, "1", 0), ("https://b", "1", None)]
+    found = history(spark, [line(url="none"), None, "short"], [0, 1, 2], known).orderBy("version").collect()
+    assert [(r.url_key, r.version, r.salary, r.crawls) for r in found] == [("https://a", 1, None, 2), ("https://a", 2, "", 1)]
+
+
+def test_history_reads_and_parses_each_table_once(spark):
+    plan = history(spark, [line()], [0])._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 2 and plan.count("Generate ") == 1
