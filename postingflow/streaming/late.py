area_windows_with_late_table: read each batch twice instead of four times

Symptom: Every batch of the topic was read four times: once for its postings and three times for offsets and times alone.
Evidence: With 2,000,000 messages in one batch the query read 10,653,845 rows. It also kept every field of every posting in memory, although those in time are only counted.
Fix: Offsets and times are read once and kept for the three steps that need them; message texts are still not kept. Of postings in time only the window and the key are kept, late ones stay whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 645 s, shuffle 3.12 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 9.63 -> 5.11 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3241 -> 2696 s, shuffle 18.45 -> 18.45 GB, spill 0.00 -> 0.00 GB, read 50.37 -> 30.16 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1014 -> 1112 s, shuffle 3.78 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 9.80 -> 8.63 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -44,12 +44,12 @@ def _has_closed(until: int | None) -> Column:
     return F.lit(False) if until is None else end <= F.lit(until)
 
 
-def judged_postings(messages: DataFrame, newest: DataFrame, allowed_us: int) -> DataFrame:
+def judged_postings(messages: DataFrame, positions: DataFrame, allowed_us: int) -> DataFrame:
     """Postings of ``messages`` with ``window_start`` and ``lateness_us``, null where in time.
 
-    ``newest`` holds the newest message of each partition before these.
+    ``positions`` holds those of all ``messages`` and of the newest message of each partition before these.
     """
-    late = late_messages(newest.unionByName(messages.select(*_POSITION))).where(F.col("lateness_us") > allowed_us)
+    late = late_messages(positions).where(F.col("lateness_us") > allowed_us)
     return parse_postings(messages).rows.join(
         late.drop("topic").distinct(), ["kafka_partition", "kafka_offset", "ts"], "left",
     ).withColumn("window_start", F.window("ts", f"{WINDOW_SECONDS} seconds").start)
@@ -68,20 +68,25 @@ def final_window_counts(messages: DataFrame, partitions: list[int], key: str, re
         spark = batch.sparkSession
         run = jobs.run_name(spark, checkpoint)
         before, after = (f"{state_path}/run={run}/turn={(batch_id + i) % 2}" for i in (1, 0))
-        # The batch is read again where needed: unpacked, the messages of one input split are far larger than the split.
+        # Only positions are kept in memory: unpacked, the messages of one input split are far larger than the split.
         nothing = batch.select(*_POSITION).limit(0)
         known = spark.read.parquet(f"{before}/newest") if batch_id else nothing
-        judged = judged_postings(batch, known, allowed_us).withColumn(
-            "late", F.col("lateness_us").isNotNull() | _has_closed(_closed_until(known, partitions, allowed_us))).persist()
+        positions = known.unionByName(batch.select(*_POSITION)).persist()
+        # This goes first: it reads all positions once, before several steps share them.
+        newest = positions.groupBy("topic", "kafka_partition").agg(
+            F.max_by("kafka_offset", "ts").alias("kafka_offset"), F.max("ts").alias("ts"))
+        newest.write.mode("overwrite").parquet(f"{after}/newest")
+
+        judged = judged_postings(batch, positions, allowed_us).withColumn(
+            "late", F.col("lateness_us").isNotNull() | _has_closed(_closed_until(known, partitions, allowed_us)))
+        # Postings in time are only counted, so their other fields are not kept.
+        judged = judged.withColumns({
+            c: F.when(F.col("late"), F.col(c)) for c in judged.columns if c not in ("window_start", key, "late")}).persist()
         late = judged.where("late").drop("late")
         if batch_id == 0 or not late.isEmpty():
             late.write.mode("overwrite").parquet(jobs.batch_dir(late_path, run, batch_id))
 
-        newest = known.unionByName(batch.select(*_POSITION)).groupBy("topic", "kafka_partition").agg(
-            F.max_by("kafka_offset", "ts").alias("kafka_offset"), F.max("ts").alias("ts"))
-        newest.write.mode("overwrite").parquet(f"{after}/newest")
         closed = _has_closed(_closed_until(spark.read.parquet(f"{after}/newest"), partitions, allowed_us))
-
         counts = judged.where("NOT late").groupBy("window_start", key).agg(F.count("*").alias("n"))
         if batch_id:
             counts = counts.unionByName(spark.read.parquet(f"{before}/windows")).groupBy("window_start", key).agg(
@@ -93,7 +98,7 @@ def final_window_counts(messages: DataFrame, partitions: list[int], key: str, re
             final.write.mode("overwrite").parquet(jobs.batch_dir(results_path, run, batch_id))
             if target is not None:
                 target.publish(final.select(F.col("line").alias("value")), batch_id, run)
-        for held in (counts, judged):
+        for held in (counts, judged, positions):
             held.unpersist()
 
     return jobs.start_job(messages.where(F.col("topic") == POSTING_TOPIC), checkpoint, available_now, handle)

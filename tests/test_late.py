@@ -91,3 +91,30 @@ def test_whole_messages_are_not_kept_in_memory(spark, monkeypatch):
     jobs.finish(late.final_window_counts(
         landed_messages(spark, f"{root}/topic"), [0], "area", f"{root}/results", f"{root}/late", f"{root}/state", f"{root}/checkpoint"))
     assert not [columns for columns in kept if "value" in columns]
+
+
+def test_late_postings_are_kept_whole(spark):
+    root = scratch()
+    deliver(spark, root, [line(area="a"), line(area="b", job_name="late"), "short", line(area="c")], [601, 0, 602, 603], 0)
+    start(landed_messages(spark, f"{root}/topic"), root, [0])
+    kept = jobs.read_batches(spark, f"{root}/late").collect()
+    assert [(r.msg_id, r.kafka_offset, r.area, r.job_name, r.url, r.lateness_us) for r in kept] == [
+        (2, 1, "b", "late", "https://jobs.example.net/p/1.html", 601_000_000)]
+
+
+def test_a_batch_is_read_for_its_positions_and_for_its_postings_only(spark, monkeypatch):
+    frame, read, texts = type(spark.range(1)), [], []
+    persist = frame.persist
+
+    def watched(self, *args):
+        leaves = self._jdf.queryExecution().withCachedData().collectLeaves()
+        if "late" in self.columns:
+            read.extend(name for i in range(leaves.size()) if (name := leaves.apply(i).nodeName()) != "InMemoryRelation")
+            texts.extend(self.where("NOT late AND job_name IS NOT NULL").collect())
+        return persist(self, *args)
+
+    monkeypatch.setattr(frame, "persist", watched)
+    root = scratch()
+    deliver(spark, root, [line(), line(), "short"], [0, 1, 2], 0)
+    start(landed_messages(spark, f"{root}/topic"), root, [0])
+    assert len(read) == 1 and not texts
