stream_upsert_current_postings: merge the first batch with the initial table itself

Symptom: The initial table was written in full, read back and written again before the first batch was done.
Evidence: With 2,000,000 messages and 400,000 known postings the query read 3,857,752 rows, 400,000 of them from the copy just written; more steps found out which buckets to rewrite, which were all of them.
Fix: The first batch is merged with the initial table directly and writes every bucket once. Repeated after a failure, it starts from the initial table again. Later batches still rewrite only the buckets they touch. An empty initial table no longer fails the first batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1324 -> 1351 s, shuffle 2.77 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.60 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5633 -> 4628 s, shuffle 17.19 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 24.37 -> 14.55 GB, longest task 72 -> 62 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1467 -> 1213 s, shuffle 2.74 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -295,24 +295,24 @@ def upsert_job(messages: DataFrame, initial: DataFrame, table_root: str, checkpo
     batch, not the table. Rows carry the winning crawl's partition and
     offset and whether the url came from the initial table, so that the
     latest crawl wins by (ts, partition, offset) whatever order batches
-    arrive in, and a url's first_seen only ever moves earlier. The initial
-    table is written once, as version 0 of every bucket.
+    arrive in, and a url's first_seen only ever moves earlier. The first
+    batch is merged with the initial table itself and writes every bucket;
+    repeated after a failure, it starts from the initial table again.
     """
     state_cols = [*crawls.CURRENT_COLUMNS, "_known", "_lp", "_lo"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = BucketedTable(spark, table_root, "url", buckets)
-        if not table.seeded():
-            seeded = initial.select(*crawls.CURRENT_COLUMNS).withColumns(
+        latest = crawls.latest_crawls(normalize_salary(parse_postings(batch).rows).rows).persist()
+        if not (table.seeded() and table.paths(up_to=batch_id)):
+            known = initial.select(*crawls.CURRENT_COLUMNS).withColumns(
                 {"_known": F.lit(True), "_lp": F.lit(None).cast("int"), "_lo": F.lit(None).cast("long")}
             )
-            table.write_buckets(seeded, 0)
+            table.write_buckets(crawls.merge_current_incremental(known, latest), batch_id + 1)
             table.mark_seeded()
-        latest = crawls.latest_crawls(normalize_salary(parse_postings(batch).rows).rows).persist()
-        touched = {r[0] for r in latest.select(table.bucket_col("url_key").alias("_b")).distinct().collect()}
-        if touched:
-            schema = spark.read.parquet(table.paths()[0]).schema if table.paths() else None
+        elif touched := {r[0] for r in latest.select(table.bucket_col("url_key").alias("_b")).distinct().collect()}:
+            schema = spark.read.parquet(table.paths()[0]).schema
             base = table.read(up_to=batch_id, only=touched, schema=schema).select(*state_cols)
             table.write_buckets(crawls.merge_current_incremental(base, latest), batch_id + 1)
         latest.unpersist()

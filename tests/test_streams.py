@@ -238,6 +238,32 @@ def test_crash_while_seeding_loses_no_url(spark, sf001):
     assert current.select("url").distinct().join(kept, "url", "left_anti").count() == 0
 
 
+def test_first_batch_writes_the_initial_table_once(spark, sf001):
+    """Repeated, as after a failure before its checkpoint was written, it changes nothing."""
+    root = scratch()
+    current = spark.read.parquet(f"{sf001}/posting_current.parquet")
+    append(messages(spark, [line(), line(url="none"), "short", None]), f"{root}/topic")
+    table = BucketedTable(spark, f"{root}/table", "url", 8)
+    known = current.select(*crawls.CURRENT_COLUMNS)
+    for attempt in ("first", "repeated"):
+        run(jobs.upsert_job(landed_messages(spark, f"{root}/topic"), current, f"{root}/table", f"{root}/ck-{attempt}", buckets=8))
+        assert {version for found in table._versions().values() for version, _ in found} == {1}
+        kept = table.read().select(*crawls.CURRENT_COLUMNS)
+        assert known.exceptAll(kept).count() == 0
+        assert [r.url for r in kept.exceptAll(known).collect()] == ["https://jobs.example.net/p/1.html"]
+
+
+def test_first_batch_without_postings_keeps_the_initial_table(spark, sf001):
+    root = scratch()
+    current = spark.read.parquet(f"{sf001}/posting_current.parquet")
+    for known in (current.limit(0), current):
+        place = f"{root}/{known.count()}"
+        for value in ("short", line()):
+            append(messages(spark, [value]), f"{place}/topic")
+            run(jobs.upsert_job(landed_messages(spark, f"{place}/topic"), known, f"{place}/table", f"{place}/ck", buckets=8))
+        assert BucketedTable(spark, f"{place}/table", "url", 8).read().count() == known.count() + 1
+
+
 def test_old_files_are_published(spark):
     import os
     import time
