stream_upsert_current_postings: cut the key out of each url once

Symptom: Parsing the messages and finding the latest crawls took most of the CPU.
Evidence: The filter on valid keys repeated the whole expression of the key, so its regular expression ran up to four times per posting.
Fix: Whether a url has a key is told from its first characters; the key is then cut out once, for the postings that stay. All reports by url share this step and return the same rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1324 -> 1351 s, shuffle 2.77 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 2.60 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5633 -> 4628 s, shuffle 17.19 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 24.37 -> 14.55 GB, longest task 72 -> 62 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1467 -> 1213 s, shuffle 2.74 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.66 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -17,6 +17,11 @@ def url_key(url: Column) -> Column:
     return F.when(cut.startswith("http://") | cut.startswith("https://"), cut)
 
 
+def has_url_key(url: Column) -> Column:
+    """Whether ``url_key`` is not null, told from the start of the url alone."""
+    return url.rlike(r"^\s*https?://")
+
+
 def is_word_token(token: Column) -> Column:
     return token.rlike(WORD_CHAR_RE)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postingflow.functions.text import url_key, utc_day
+from postingflow.functions.text import has_url_key, url_key, utc_day
 
 # Fields of the current-postings table that a crawl refreshes.
 CURRENT_FIELDS = [
@@ -32,8 +32,11 @@ CRAWL_ORDER = ["ts", "kafka_partition", "kafka_offset"]
 
 
 def with_url_key(rows: DataFrame) -> DataFrame:
-    """Rows with a valid ``url_key``; shifted lines and headers drop out."""
-    return rows.withColumn("url_key", url_key(F.col("url"))).filter(F.col("url_key").isNotNull())
+    """Rows with a valid ``url_key``; shifted lines and headers drop out.
+
+    A filter on the key itself would cut it out of the url several more times per row.
+    """
+    return rows.filter(has_url_key(F.col("url"))).withColumn("url_key", url_key(F.col("url")))
 
 
 def latest_crawls(salaried: DataFrame) -> DataFrame:

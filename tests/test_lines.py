@@ -53,3 +53,18 @@ def test_counts_sum_to_rows(spark):
     parsed = parse_postings(messages(spark, values))
     total = sum(r["n"] for r in count_by(parsed.rows, "degree").collect())
     assert total == 50
+
+
+def test_urls_are_judged_as_their_keys_would_be(spark):
+    from postingflow.functions.text import url_key
+    from postingflow.operators.crawls import with_url_key
+
+    # Made up for the test, with white space and line ends that Java's expressions treat differently.
+    urls = ["https://a", " \t\r\nhttp://b \r\n", "http://c?x=1", "http://", "http:// ", "http://d \u2028", "https://e\n?f",
+            "\u2028http://g", "\u00a0http://h", "x http://i", "x\nhttp://j", "?http://k", "ht?tp://l", "HTTP://m", "http:/n", "ftp://o", " ", "", None]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string")
+    found = with_url_key(rows)
+    want = [(r.url, r.url_key) for r in rows.select("url", url_key(rows.url).alias("url_key")).collect() if r.url_key is not None]
+    assert len(want) == 7 and [(r.url, r.url_key) for r in found.collect()] == want
+    filters = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert filters and not [x for x in filters if "regexp_replace" in x]
